@@ -27,7 +27,7 @@ from scriptorium.operators.works import filter_created, filter_type, search_subj
 from scriptorium.plans.extract import extract_works as extract
 from scriptorium.schemas import AUTHOR_COLUMNS, FIRST_DAY, LAST_DAY, SUBJECTS, WORK_FIELDS
 from scriptorium.session import materialize, run_dir
-from scriptorium.sources.landed import landed_records, parse_bodies
+from scriptorium.sources.landed import explode_records, landed_records, parse_bodies
 from scriptorium.sources.landing import land_works, read_landing
 from scriptorium.sources.warehouse import Warehouse, staging_name
 from scriptorium.tables import read_table
@@ -283,9 +283,7 @@ def validate_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     parsed = materialize(parse_bodies(_landed(spark, folder)))
     root = run_dir(spark, "validated")
-    records = parsed.where(F.col("status") == "ok").select(
-        "path", "subject", "ds", F.posexplode("records").alias("rec_pos", "r")
-    )
+    records = explode_records(parsed, ("path", "subject", "ds"))
     records = records.select("path", "subject", "ds", "rec_pos", *[F.col("r").getField(f).alias(f) for f in WORK_FIELDS])
     records.where(F.col("doi").isNotNull()).write.mode("overwrite").parquet(f"{root}/records")
     records.where(F.col("doi").isNull()).withColumn("reason", F.lit("missing_doi")).write.mode("overwrite").parquet(

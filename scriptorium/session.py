@@ -53,3 +53,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows round-robin over the cluster when a scan yields too few partitions.
+
+    Parsing landed bodies is CPU-heavy per row; a small table stored as one
+    row group would otherwise be parsed by a single task. Inputs that already
+    have enough partitions (any large table) pass through without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df

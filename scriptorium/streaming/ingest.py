@@ -17,7 +17,7 @@ from scriptorium.operators.authors import staged_authors
 from scriptorium.plans.load import load_additions, split_additions
 from scriptorium.schemas import LOAD_OUTPUT, WORK_FIELDS
 from scriptorium.session import materialize
-from scriptorium.sources.landed import OK, parse_bodies
+from scriptorium.sources.landed import OK, explode_records, parse_bodies
 from scriptorium.sources.warehouse import Warehouse
 from scriptorium.streaming.monitor import read_landed_stream
 
@@ -31,7 +31,7 @@ def load_micro_batch(files: DataFrame, warehouse: Warehouse, quarantine: str, re
     parsed.where(F.col("status") != OK).select(*BATCH, F.col("status").alias("reason"), "body").write.mode(
         "append"
     ).parquet(f"{quarantine}/files")
-    records = parsed.where(F.col("status") == OK).select(*BATCH, F.explode("records").alias("r"))
+    records = explode_records(parsed, BATCH)
     records = records.select(*BATCH, *[F.col("r").getField(f).alias(f) for f in WORK_FIELDS])
     records.where(F.col("doi").isNull()).select(*BATCH).withColumn("reason", F.lit("missing_doi")).write.mode(
         "append"
