@@ -89,9 +89,24 @@ def load_batches(
     wanted = wanted.select("subject", F.col("ds").cast("date").alias("ds"))
     # The listed batches are a driver-side list of (subject, day) pairs: small by construction.
     landed = landed.join(F.broadcast(wanted), ["subject", "ds"], "left_semi")
-    landed = landed.withColumn("_subject_rank", subject_rank(subjects))
-    staged = stage_batches(landed, warehouse, listed, named_staging).withColumn("_subject_rank", subject_rank(subjects))
-    candidates = project_articles(landed, keep=("subject", "ds", "_subject_rank"))
+    return load_records(landed, warehouse, listed, subjects, strict, named_staging)
+
+
+def load_records(
+    records: DataFrame,
+    warehouse: Warehouse,
+    listed: Sequence[tuple[str, str]],
+    subjects: Sequence[str] = SUBJECTS,
+    strict: bool = False,
+    named_staging: bool = True,
+) -> DataFrame:
+    """Stage and load landed work records (with subject and ds) in (ds, subject) order.
+
+    Raises before writing when a record has no DOI. Returns the added rows.
+    """
+    records = records.withColumn("_subject_rank", subject_rank(subjects))
+    staged = stage_batches(records, warehouse, listed, named_staging).withColumn("_subject_rank", subject_rank(subjects))
+    candidates = project_articles(records, keep=("subject", "ds", "_subject_rank"))
     require_doi(candidates)
     added = load_additions(
         staged,
