@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scriptorium.functions.text import slug_text
 from scriptorium.operators.articles import project_articles
@@ -29,12 +30,17 @@ from scriptorium.plans.load import (
     with_new_keys,
 )
 from scriptorium.schemas import AUTHOR_COLUMNS, AUTHOR_KEY, LOAD_OUTPUT, SUBJECTS
-from scriptorium.sources.landing import land_works, read_landing
+from scriptorium.sources.landing import land_works, read_landing, write_batches
 from scriptorium.sources.warehouse import Warehouse, staging_name
 from scriptorium.session import materialize
 
 ORDER = ("ds", "_subject_rank")
 
+STAGED_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in AUTHOR_COLUMNS]
+    + [T.StructField("subject", T.StringType()), T.StructField("ds", T.DateType())]
+)
+
 
 def _days(start: str | dt.date, end: str | dt.date) -> list[str]:
     a, b = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
@@ -49,24 +55,26 @@ def stage_batches(
 ) -> DataFrame:
     """Stage the authors of each listed batch and replace its run's staging rows.
 
-    With ``named_tables`` each run gets its own ``author_<ts>_<subject>``
-    table (a daily load has one per subject). A multi-day load instead
-    replaces the batches' partitions of one staging table partitioned by
-    subject and ds, in a single job. Returns the staged authors with subject and ds.
+    All batches are written in one job to a staging table partitioned by
+    subject and ds (only the listed batches are replaced). With
+    ``named_tables`` each run also gets its ``author_<ts>_<subject>`` table, a
+    catalog entry over its batch folder. The staged rows are read back from
+    that write, which doubles as the cut in lineage the load needs.
     """
-    staged = materialize(staged_authors(batches, by=("subject", "ds")))
+    spark = batches.sparkSession
+    path = f"{warehouse.root}/staging/authors_by_batch"
+    write_batches(staged_authors(batches, by=("subject", "ds")), path, listed, "parquet")
     if named_tables:
         for subject, day in listed:
-            rows = staged.where((F.col("subject") == subject) & (F.col("ds") == F.lit(day).cast("date")))
-            warehouse.write_staging(rows, staging_name(f"{day}T00:00:00", subject))
-    else:
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("subject", "ds")
-            .parquet(f"{warehouse.root}/staging/authors_by_batch")
-        )
-    return staged
+            warehouse.register_staging(staging_name(f"{day}T00:00:00", subject), f"{path}/subject={subject}/ds={day}")
+    wanted = spark.createDataFrame(list(listed), "subject string, ds string").select(
+        "subject", F.col("ds").cast("date").alias("ds")
+    )
+    days = sorted({d for _, d in listed})
+    staged = spark.read.schema(STAGED_SCHEMA).option("basePath", path).parquet(path)
+    staged = staged.where(F.col("ds").isin([F.lit(d).cast("date") for d in days]))
+    # The listed batches are a driver-side list: small by construction.
+    return staged.join(F.broadcast(wanted), ["subject", "ds"], "left_semi").select("subject", "ds", *AUTHOR_COLUMNS)
 
 
 def load_batches(

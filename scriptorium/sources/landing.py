@@ -21,33 +21,29 @@ LANDING = T.StructType(WORK.fields + [T.StructField("subject", T.StringType()),
 """Schema of the landing area: the work fields plus the batch partition columns."""
 
 
-def land_works(
-    batches: DataFrame,
+def write_batches(
+    rows: DataFrame,
     root: str,
     listed: Iterable[tuple[str, str | dt.date]] = (),
+    fmt: str = "json",
 ) -> None:
-    """Write works (subject, ds and the 13 fields) as JSON partitioned by subject and ds.
+    """Write rows partitioned by subject and ds; replace only the batches written or listed.
 
-    A rerun replaces only the batches it writes (dynamic partition overwrite)
-    and leaves every other batch as it was. A ``listed`` batch that now has no
-    rows is overwritten with an empty batch, so stale rows of an earlier run
-    do not survive.
+    Dynamic partition overwrite replaces each batch that has rows and leaves
+    every other batch as it was. A ``listed`` batch that has no rows now but a
+    folder from an earlier run is overwritten with an empty batch, so stale
+    rows do not survive; finding such folders takes one file-system glob.
     """
-    spark = batches.sparkSession
-    rows = batches.select("subject", "ds", *WORK_FIELDS)
-    # Range partitioning on (batch, doi) keeps a small batch inside one task
-    # (one file) while a hot batch is split over many tasks by its DOIs,
-    # instead of the whole batch landing on the single task hashing would pick.
+    spark = rows.sparkSession
+    data_cols = [c for c in rows.columns if c not in ("subject", "ds")]
     (
-        rows.repartitionByRange("subject", "ds", "doi")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("subject", "ds")
-        .json(root)
+        .format(fmt)
+        .save(root)
     )
     listed = [(s, str(d)) for s, d in listed]
-    if not listed:
-        return
     stale = existing_batches(spark, root) & set(listed)
     if not stale:
         return
@@ -56,9 +52,25 @@ def land_works(
     )
     written = rows.select("subject", "ds").distinct()
     emptied = wanted.join(written, ["subject", "ds"], "left_anti").collect()
-    nothing = spark.createDataFrame([], WORK)
+    nothing = spark.createDataFrame([], rows.select(*data_cols).schema)
     for row in emptied:
-        nothing.write.mode("overwrite").json(f"{root}/subject={row['subject']}/ds={row['ds'].isoformat()}")
+        nothing.write.mode("overwrite").format(fmt).save(f"{root}/subject={row['subject']}/ds={row['ds'].isoformat()}")
+
+
+def land_works(
+    batches: DataFrame,
+    root: str,
+    listed: Iterable[tuple[str, str | dt.date]] = (),
+) -> None:
+    """Write works (subject, ds and the 13 fields) as JSON partitioned by subject and ds.
+
+    A rerun replaces only its batches, including listed batches that became empty.
+    Range partitioning on (batch, doi) keeps a small batch inside one task (one
+    file) while a hot batch is split over many tasks by its DOIs, instead of the
+    whole batch landing on the single task that hashing would pick.
+    """
+    rows = batches.select("subject", "ds", *WORK_FIELDS).repartitionByRange("subject", "ds", "doi")
+    write_batches(rows, root, listed, "json")
 
 
 def existing_batches(spark: SparkSession, root: str) -> set[tuple[str, str]]:

@@ -93,6 +93,17 @@ class Warehouse:
         )
         return name
 
+    def register_staging(self, name: str, location: str) -> str:
+        """Point the staging table ``name`` at a folder of staged-author Parquet files.
+
+        A catalog entry only: the rows were written once, for many runs, by a
+        partitioned write, and each run's table reads its own batch folder.
+        """
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in AUTHOR_COLUMNS])
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(name)}")
+        self.spark.sql(f"CREATE TABLE {self.name(name)} ({_ddl(schema)}) USING parquet LOCATION '{location}'")
+        return name
+
     def read_staging(self, name: str) -> DataFrame:
         """The four author columns of a staging table; no rows when the table does not exist."""
         if not self.spark.catalog.tableExists(name, self.database):
