@@ -378,3 +378,16 @@ UNION ALL SELECT 'author', count(*)::BIGINT FROM author
 UNION ALL SELECT 'articles', count(*)::BIGINT FROM articles"""
 
 ALL_ARTICLES_SQL = "SELECT * FROM articles"
+
+
+def landing_reconciliation(spark: SparkSession, folder: str, start: str = FIRST_DAY, end: str = LAST_DAY) -> DataFrame:
+    """Per landed or expected batch: DOIs the source selects against DOIs that landed in ok files."""
+    expected = extract(_works(spark, folder), SUBJECTS, start, end).select("subject", "ds", "doi")
+    landed = landed_records(_landed(spark, folder), keep=("subject", "ds")).select("subject", "ds", "doi")
+    in_range = F.col("ds").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    return audits.landing_reconciliation(expected, landed.where(in_range))
+
+
+def dimension_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Publisher and journal names that differ only in case or spacing."""
+    return audits.dimension_name_variants(read_table(spark, folder, "publisher"), read_table(spark, folder, "journal"))

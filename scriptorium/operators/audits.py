@@ -152,3 +152,58 @@ FROM author_staging s JOIN stored t
   ON s.given_name = t.given_name AND s.family_name = t.family_name AND s.orc_id = t.orc_id
 WHERE s.organization IS DISTINCT FROM t.stored_organization
 GROUP BY s.given_name, s.family_name, s.orc_id, s.organization, t.stored_organization"""
+
+
+def landing_reconciliation(expected: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per batch, DOIs the source selects against DOIs that landed.
+
+    ``expected`` and ``landed`` hold (subject, ds, doi). Each side is reduced
+    to distinct (batch, doi) first; the full outer join is keyed by the DOI
+    too, so even a hot batch spreads over many tasks. One row per batch
+    present on either side.
+    """
+    exp = expected.select("subject", "ds", "doi").where(F.col("doi").isNotNull()).distinct().withColumn("_e", F.lit(1))
+    got = landed.select("subject", "ds", "doi").where(F.col("doi").isNotNull()).distinct().withColumn("_l", F.lit(1))
+    both = exp.join(got, ["subject", "ds", "doi"], "full_outer")
+    return both.groupBy("subject", "ds").agg(
+        F.count("_e").alias("n_expected"),
+        F.count("_l").alias("n_landed"),
+        F.count(F.when(F.col("_l").isNull(), F.lit(1))).alias("n_missing"),
+        F.count(F.when(F.col("_e").isNull(), F.lit(1))).alias("n_unexpected"),
+    )
+
+
+def _loose(c: str) -> F.Column:
+    return F.lower(F.trim(F.regexp_replace(F.col(c), r"\s+", " ")))
+
+
+def dimension_name_variants(publisher: DataFrame, journal: DataFrame) -> DataFrame:
+    """Dimension names that differ only in letter case or spacing, grouped per loose form.
+
+    Exact-match loads add such variants as separate rows; this lists them with
+    their keys so they can be merged.
+    """
+
+    def variants(dim: DataFrame, table: str, id_col: str, name_col: str) -> DataFrame:
+        return (
+            dim.groupBy(_loose(name_col).alias("loose_name"))
+            .agg(
+                F.array_sort(F.collect_set(name_col)).alias("names"),
+                F.array_sort(F.collect_list(id_col)).alias("ids"),
+            )
+            .where(F.size("names") >= 2)
+            .select(F.lit(table).alias("table_name"), "loose_name", "names", "ids")
+        )
+
+    return variants(publisher, "publisher", "publisher_id", "publisher_name").unionByName(
+        variants(journal, "journal", "journal_id", "journal_name")
+    )
+
+
+DIMENSION_NAME_VARIANTS_SQL = """WITH d AS (
+  SELECT 'publisher' AS table_name, publisher_id AS id, publisher_name AS name FROM publisher
+  UNION ALL SELECT 'journal', journal_id, journal_name FROM journal
+)
+SELECT table_name, lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))) AS loose_name,
+       list_sort(list(DISTINCT name)) AS names, list_sort(list(id)) AS ids
+FROM d GROUP BY table_name, loose_name HAVING count(DISTINCT name) >= 2"""

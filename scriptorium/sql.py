@@ -52,4 +52,5 @@ def oracle_queries() -> dict[str, str]:
         "author_dedup": authors.DISTINCT_AUTHORS_SQL,
         "trim_fields": authors.FLATTENED_AUTHORS_SQL,
         "first_affiliation": authors.FIRST_AFFILIATIONS_SQL,
+        "dimension_name_variants": audits.DIMENSION_NAME_VARIANTS_SQL,
     }
