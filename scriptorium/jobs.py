@@ -391,3 +391,8 @@ def landing_reconciliation(spark: SparkSession, folder: str, start: str = FIRST_
 def dimension_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Publisher and journal names that differ only in case or spacing."""
     return audits.dimension_name_variants(read_table(spark, folder, "publisher"), read_table(spark, folder, "journal"))
+
+
+def stale_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches with files that landed after their last successful article load."""
+    return runs.stale_batches(_landed(spark, folder), read_table(spark, folder, "task_runs"))

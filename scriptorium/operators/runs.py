@@ -157,3 +157,48 @@ SELECT run_id, subject, ds,
        subject || '/articles-' || strftime(ds, '%Y-%m-%d') || '.json' AS landing_key,
        'author_' || strftime(ds, '%Y%m%d') || 'T000000_' || subject AS staging_table
 FROM r"""
+
+
+def stale_batches(files: DataFrame, log: DataFrame) -> DataFrame:
+    """Batches with a file that landed after the batch's last successful article load.
+
+    A daily run reads only what had landed when it ran, so files arriving
+    later (or batches never loaded) need a rerun. Run-log days are read as
+    year-month-day with or without zero padding.
+    """
+    loads = log.where(
+        (F.col("flow") == DAILY)
+        & (F.col("task") == "load_articles")
+        & (F.col("state") == "success")
+        & F.col("subject").isNotNull()
+    ).select(
+        "subject",
+        F.try_to_date(F.col("logical_date"), "yyyy-M-d").alias("ds"),
+        F.coalesce(F.col("ended_at"), F.col("started_at")).alias("loaded_at"),
+    )
+    last = loads.groupBy("subject", "ds").agg(F.max("loaded_at").alias("last_loaded_at"))
+    arrivals = files.select("subject", "ds", "landed_at").join(last, ["subject", "ds"], "left")
+    late = F.col("last_loaded_at").isNull() | (F.col("landed_at") > F.col("last_loaded_at"))
+    return (
+        arrivals.groupBy("subject", "ds")
+        .agg(
+            F.max("last_loaded_at").alias("last_loaded_at"),
+            F.max("landed_at").alias("last_landed_at"),
+            F.count(F.when(late, F.lit(1))).alias("n_files_after_load"),
+        )
+        .where(F.col("n_files_after_load") > 0)
+    )
+
+
+STALE_BATCHES_SQL = """WITH loads AS (
+  SELECT subject, CAST(try_strptime(logical_date, '%Y-%m-%d') AS DATE) AS ds,
+         max(coalesce(ended_at, started_at)) AS last_loaded_at
+  FROM task_runs
+  WHERE flow = 'articles_daily' AND task = 'load_articles' AND state = 'success' AND subject IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT f.subject, f.ds, max(l.last_loaded_at) AS last_loaded_at, max(f.landed_at) AS last_landed_at,
+       count(*) FILTER (WHERE l.last_loaded_at IS NULL OR f.landed_at > l.last_loaded_at) AS n_files_after_load
+FROM landed_files f LEFT JOIN loads l ON l.subject = f.subject AND l.ds = f.ds
+GROUP BY f.subject, f.ds
+HAVING count(*) FILTER (WHERE l.last_loaded_at IS NULL OR f.landed_at > l.last_loaded_at) > 0"""

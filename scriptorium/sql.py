@@ -53,4 +53,5 @@ def oracle_queries() -> dict[str, str]:
         "trim_fields": authors.FLATTENED_AUTHORS_SQL,
         "first_affiliation": authors.FIRST_AFFILIATIONS_SQL,
         "dimension_name_variants": audits.DIMENSION_NAME_VARIANTS_SQL,
+        "stale_batches": runs.STALE_BATCHES_SQL,
     }
