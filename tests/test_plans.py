@@ -32,6 +32,9 @@ def test_batch_read_prunes_partitions(spark, sf0001):
 
     root = run_dir(spark, "landing")
     land_works(extract_works(read_table(spark, sf0001, "works")), root)
-    plan = read_batch(spark, root, "economics", "2021-11-20")._jdf.queryExecution().executedPlan().toString()
+    batch = read_batch(spark, root, "economics", "2021-11-20")
+    plan = batch._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(subject" in plan
-    assert "economics" in plan and "2021-11-20" in plan
+    assert "PartitionFilters: []" not in plan
+    rows = batch.select("subject", "ds").distinct().collect()
+    assert [(r["subject"], str(r["ds"])) for r in rows] in ([], [("economics", "2021-11-20")])
