@@ -32,7 +32,6 @@ from scriptorium.plans.load import (
 from scriptorium.schemas import AUTHOR_COLUMNS, AUTHOR_KEY, LOAD_OUTPUT, SUBJECTS
 from scriptorium.sources.landing import land_works, read_landing, write_batches
 from scriptorium.sources.warehouse import Warehouse, staging_name
-from scriptorium.session import materialize
 
 ORDER = ("ds", "_subject_rank")
 
@@ -222,9 +221,7 @@ def merge_authors(staged: DataFrame, warehouse: Warehouse, null_safe: bool = Fal
     """Insert staged authors whose key the dimension lacks; append and return them with keys."""
     author = warehouse.table("author")
     fresh = insert_if_absent(staged, author, null_safe=null_safe)
-    keyed = materialize(
-        with_new_keys(fresh, author, "author_id", [*ordering(AUTHOR_KEY), F.col("organization").asc_nulls_first()])
-    )
+    keyed = with_new_keys(fresh, author, "author_id", [*ordering(AUTHOR_KEY), F.col("organization").asc_nulls_first()])
     out = keyed.select(*AUTHOR_COLUMNS, "author_id")
     warehouse.append("author", out)
     return out
