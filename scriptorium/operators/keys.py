@@ -36,8 +36,11 @@ def assign_keys(
     the keys do not depend on the input partitioning.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    n = partitions or new.sparkSession.sparkContext.defaultParallelism
-    ranged = new.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count the shuffle uses the session's partition
+    # setting and adaptive execution may merge neighbouring ranges, which
+    # keeps partition ids in range order.
+    ranged = new.repartitionByRange(partitions, *order) if partitions else new.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     positioned = materialize(
         ranged.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
     )

@@ -188,3 +188,30 @@ def test_landing_reconciliation_matches_python(spark, sf001):
 
 
 
+
+
+def test_landing_monitor_matches_python(spark, data_dir):
+    from scriptorium.streaming.monitor import monitor_landing
+
+    folder = f"{data_dir}/sf0.1"
+    want = {}
+    for row in bf.read_rows(f"{folder}/landed_files.parquet"):
+        status, recs = bf.classify(row["body"])
+        key = (row["subject"], row["ds"])
+        n_files, n_bad, n_records, last, n_late = want.get(key, (0, 0, 0, None, 0))
+        landed = row["landed_at"].astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        deadline = datetime.datetime.combine(row["ds"], datetime.time()) + datetime.timedelta(days=2)
+        want[key] = (
+            n_files + 1,
+            n_bad + (status != "ok"),
+            n_records + (len(recs) if status == "ok" else 0),
+            landed if last is None or landed > last else last,
+            n_late + (landed > deadline),
+        )
+    base = run_dir(spark, "monitor")
+    status = monitor_landing(spark, folder, f"{base}/status", f"{base}/ck", glob="landed_files.parquet")
+    got = {
+        (r["subject"], r["ds"]): (r["n_files"], r["n_bad_files"], r["n_records"], r["last_landed_at"], r["n_late_files"])
+        for r in status.collect()
+    }
+    assert got == want
