@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptorium.functions.dates import iso_date, staging_table_name
-from scriptorium.functions.text import first_field, join_text, slug, trim_spaces
+from scriptorium.functions.text import first_field, join_text, slug
 from scriptorium.operators import audits, batches, checks, runs
 from scriptorium.operators.articles import dimension_keys, new_articles, project_articles, split_issn
 from scriptorium.operators.authors import (

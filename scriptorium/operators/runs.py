@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.functions.dates import batch_labels, day_of_week, parse_ymd
+from scriptorium.functions.dates import batch_labels, day_of_week
 from scriptorium.functions.text import slug_text
 from scriptorium.schemas import FIRST_DAY, LAST_DAY, SUBJECTS
 
@@ -111,8 +111,8 @@ __all__ = [
     "batch_grid",
     "failed_batches",
     "missing_hourly_ticks",
-    "parse_ymd",
     "run_labels",
+    "stale_batches",
     "weekday_of_runs",
 ]
 

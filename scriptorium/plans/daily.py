@@ -228,10 +228,10 @@ def merge_authors(staged: DataFrame, warehouse: Warehouse, null_safe: bool = Fal
 
 
 __all__ = [
-    "AUTHOR_KEY",
     "backfill",
     "daily_load",
     "load_batches",
+    "load_records",
     "merge_authors",
     "record_success",
     "resume_daily_load",

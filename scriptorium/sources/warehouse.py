@@ -106,7 +106,7 @@ class Warehouse:
 
     def read_staging(self, name: str) -> DataFrame:
         """The four author columns of a staging table; no rows when the table does not exist."""
-        if not self.spark.catalog.tableExists(name, self.database):
+        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
             schema = T.StructType([T.StructField(c, T.StringType()) for c in AUTHOR_COLUMNS])
             return self.spark.createDataFrame([], schema)
         return self.spark.table(self.name(name)).select(*AUTHOR_COLUMNS)
