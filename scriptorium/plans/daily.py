@@ -87,15 +87,15 @@ def load_batches(
 ) -> DataFrame:
     """Land, stage and load the given batches in (ds, subject) order; return the added rows."""
     warehouse.create()
-    land_works(batches, landing_root, listed)
+    wanted = warehouse.spark.createDataFrame(list(listed), "subject string, ds string")
+    # The listed batches are a driver-side list of (subject, day) pairs: small by construction.
+    wanted = F.broadcast(wanted.select("subject", F.col("ds").cast("date").alias("ds")))
+    land_works(batches.join(wanted, ["subject", "ds"], "left_semi"), landing_root, listed)
     days = sorted({d for _, d in listed})
     landed = read_landing(warehouse.spark, landing_root).where(
         F.col("ds").isin([F.lit(d).cast("date") for d in days]) if days else F.lit(False)
     )
-    wanted = warehouse.spark.createDataFrame(list(listed), "subject string, ds string")
-    wanted = wanted.select("subject", F.col("ds").cast("date").alias("ds"))
-    # The listed batches are a driver-side list of (subject, day) pairs: small by construction.
-    landed = landed.join(F.broadcast(wanted), ["subject", "ds"], "left_semi")
+    landed = landed.join(wanted, ["subject", "ds"], "left_semi")
     return load_records(landed, warehouse, listed, subjects, strict, named_staging)
 
 
