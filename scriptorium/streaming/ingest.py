@@ -16,7 +16,7 @@ from scriptorium.operators.articles import project_articles
 from scriptorium.operators.authors import staged_authors
 from scriptorium.plans.load import load_additions, split_additions
 from scriptorium.schemas import LOAD_OUTPUT, WORK_FIELDS
-from scriptorium.session import materialize
+from scriptorium.session import materialize, path_exists
 from scriptorium.sources.landed import OK, explode_records, parse_bodies
 from scriptorium.sources.warehouse import Warehouse
 from scriptorium.streaming.monitor import read_landed_stream
@@ -26,31 +26,43 @@ BATCH = ("path", "landed_at", "subject", "ds")
 
 
 def load_micro_batch(files: DataFrame, warehouse: Warehouse, quarantine: str, report: str, batch_id: int) -> None:
-    """Load one micro-batch of landed files; quarantine what cannot be loaded."""
-    parsed = materialize(parse_bodies(files))
-    parsed.where(F.col("status") != OK).select(*BATCH, F.col("status").alias("reason"), "body").write.mode(
-        "append"
-    ).parquet(f"{quarantine}/files")
-    records = explode_records(parsed, BATCH)
-    records = records.select(*BATCH, *[F.col("r").getField(f).alias(f) for f in WORK_FIELDS])
-    records.where(F.col("doi").isNull()).select(*BATCH).withColumn("reason", F.lit("missing_doi")).write.mode(
-        "append"
-    ).parquet(f"{quarantine}/records")
-    usable = records.where(F.col("doi").isNotNull())
-    staged = staged_authors(usable, by=BATCH)
-    candidates = project_articles(usable, keep=BATCH)
-    added = load_additions(
-        staged,
-        candidates,
-        warehouse.table("author"),
-        warehouse.table("articles"),
-        order=FILE_ORDER,
-        strict=True,
+    """Load one micro-batch of landed files; quarantine what cannot be loaded.
+
+    The micro-batch's report (its added rows, with keys) is written before any
+    table is touched and is the record of what the micro-batch loads. A retry
+    of the same micro-batch reuses that report, and each append skips rows
+    whose key the table already holds, so a retry after a failure at any point
+    ends in the same tables and the same report.
+    """
+    spark = files.sparkSession
+    target = f"{report}/batch_id={batch_id}"
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        parsed = materialize(parse_bodies(files))
+        parsed.where(F.col("status") != OK).select(*BATCH, F.col("status").alias("reason"), "body").write.mode(
+            "overwrite"
+        ).parquet(f"{quarantine}/files/batch_id={batch_id}")
+        records = explode_records(parsed, BATCH)
+        records = records.select(*BATCH, *[F.col("r").getField(f).alias(f) for f in WORK_FIELDS])
+        records.where(F.col("doi").isNull()).select(*BATCH).withColumn("reason", F.lit("missing_doi")).write.mode(
+            "overwrite"
+        ).parquet(f"{quarantine}/records/batch_id={batch_id}")
+        usable = records.where(F.col("doi").isNotNull())
+        staged = staged_authors(usable, by=BATCH)
+        candidates = project_articles(usable, keep=BATCH)
+        added = load_additions(
+            staged,
+            candidates,
+            warehouse.table("author"),
+            warehouse.table("articles"),
+            order=FILE_ORDER,
+            strict=True,
+        )
+        added.write.mode("overwrite").parquet(target)
+    authors, articles = split_additions(spark.read.parquet(target))
+    warehouse.append("author", authors.join(warehouse.table("author").select("author_id"), "author_id", "left_anti"))
+    warehouse.append(
+        "articles", articles.join(warehouse.table("articles").select("article_id"), "article_id", "left_anti")
     )
-    authors, articles = split_additions(added)
-    added.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{report}/batch_id={batch_id}")
-    warehouse.append("author", authors)
-    warehouse.append("articles", articles)
 
 
 def ingest_landed(
