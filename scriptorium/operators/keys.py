@@ -21,26 +21,33 @@ def max_key(existing: DataFrame | None, id_col: str) -> int:
 def assign_keys(
     new: DataFrame,
     id_col: str,
-    order_by: Sequence[Column | str],
+    order_by: Sequence[Column | str] | None = None,
     start: int = 0,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Give every row of ``new`` a key ``start + 1 ... start + n`` in ``order_by`` order.
+    """Give every row of ``new`` a key ``start + 1 ... start + n``.
 
-    A global ``row_number`` would pull all rows into one task. Instead the rows
-    are range-partitioned and sorted on ``order_by``, each row takes its
-    position inside its partition, and each partition adds the row count of
-    all partitions before it. Range bounds are sampled, so the sorted rows are
-    checkpointed once and both the counts and the keys come from that copy.
-    Rows equal in every ``order_by`` column take consecutive keys in any order;
-    the keys do not depend on the input partitioning.
+    A global ``row_number`` would pull all rows into one task. Instead each
+    row takes its position inside its partition and each partition adds the
+    row count of all partitions before it (a table of one row per partition).
+    The positioned rows are checkpointed once, so the counts and the keys come
+    from the same copy and appending the rows later cannot change them.
+
+    With ``order_by`` the keys follow that order: the rows are first
+    range-partitioned and sorted on it (rows equal in every ``order_by``
+    column take consecutive keys in any order), so the keys do not depend on
+    the input partitioning. Without it the keys are dense and distinct in no
+    declared order, and ``new`` is computed exactly once.
     """
-    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    # Without an explicit count the shuffle uses the session's partition
-    # setting and adaptive execution may merge neighbouring ranges, which
-    # keeps partition ids in range order.
-    ranged = new.repartitionByRange(partitions, *order) if partitions else new.repartitionByRange(*order)
-    ranged = ranged.sortWithinPartitions(*order)
+    if order_by:
+        order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+        # Without an explicit count the shuffle uses the session's partition
+        # setting and adaptive execution may merge neighbouring ranges, which
+        # keeps partition ids in range order.
+        ranged = new.repartitionByRange(partitions, *order) if partitions else new.repartitionByRange(*order)
+        ranged = ranged.sortWithinPartitions(*order)
+    else:
+        ranged = new
     positioned = materialize(
         ranged.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
     )

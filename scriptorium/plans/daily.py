@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from scriptorium.functions.text import slug_text
 from scriptorium.operators.articles import project_articles
 from scriptorium.operators.authors import staged_authors
-from scriptorium.operators.keys import max_key, ordering
+from scriptorium.operators.keys import max_key
 from scriptorium.operators.runs import failed_batches
 from scriptorium.plans.extract import extract_works
 from scriptorium.plans.load import (
@@ -29,7 +29,7 @@ from scriptorium.plans.load import (
     subject_rank,
     with_new_keys,
 )
-from scriptorium.schemas import AUTHOR_COLUMNS, AUTHOR_KEY, LOAD_OUTPUT, SUBJECTS
+from scriptorium.schemas import AUTHOR_COLUMNS, LOAD_OUTPUT, SUBJECTS
 from scriptorium.sources.landing import land_works, read_landing, write_batches
 from scriptorium.sources.warehouse import Warehouse, staging_name
 
@@ -221,7 +221,7 @@ def merge_authors(staged: DataFrame, warehouse: Warehouse, null_safe: bool = Fal
     """Insert staged authors whose key the dimension lacks; append and return them with keys."""
     author = warehouse.table("author")
     fresh = insert_if_absent(staged, author, null_safe=null_safe)
-    keyed = with_new_keys(fresh, author, "author_id", [*ordering(AUTHOR_KEY), F.col("organization").asc_nulls_first()])
+    keyed = with_new_keys(fresh, author, "author_id")
     out = keyed.select(*AUTHOR_COLUMNS, "author_id")
     warehouse.append("author", out)
     return out

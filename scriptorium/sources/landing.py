@@ -36,6 +36,9 @@ def write_batches(
     """
     spark = rows.sparkSession
     data_cols = [c for c in rows.columns if c not in ("subject", "ds")]
+    listed = [(s, str(d)) for s, d in listed]
+    # Only batches that existed before this write can hold stale rows.
+    stale = existing_batches(spark, root) & set(listed) if listed else set()
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -43,8 +46,6 @@ def write_batches(
         .format(fmt)
         .save(root)
     )
-    listed = [(s, str(d)) for s, d in listed]
-    stale = existing_batches(spark, root) & set(listed)
     if not stale:
         return
     wanted = spark.createDataFrame(sorted(stale), "subject string, ds string").select(
