@@ -396,3 +396,8 @@ def dimension_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 def stale_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Batches with files that landed after their last successful article load."""
     return runs.stale_batches(_landed(spark, folder), read_table(spark, folder, "task_runs"))
+
+
+def orcid_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """ORCIDs that the staged authors of all works carry under several author keys."""
+    return audits.orcid_variants(author_dedup(spark, folder))

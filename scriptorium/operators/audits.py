@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scriptorium.functions.sqltext import subjects_sql
+from scriptorium.functions.sqltext import FLATTENED_AUTHORS_CTE, subjects_sql
 from scriptorium.operators.works import matched_subjects
 from scriptorium.schemas import AUTHOR_KEY
 
@@ -201,3 +201,41 @@ DIMENSION_NAME_VARIANTS_SQL = """WITH d AS (
 SELECT table_name, lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))) AS loose_name,
        list_sort(list(DISTINCT name)) AS names, list_sort(list(id)) AS ids
 FROM d GROUP BY table_name, loose_name HAVING count(DISTINCT name) >= 2"""
+
+
+def bare_orcid(c: str) -> F.Column:
+    """ORCID without any URL prefix (everything up to the last '/') and outer spaces."""
+    return F.trim(F.regexp_replace(F.col(c), r"^.*/", ""), F.lit(" "))
+
+
+def orcid_variants(staged: DataFrame) -> DataFrame:
+    """Bare ORCIDs that staged authors carry under two or more author keys.
+
+    ``staged`` holds distinct (given_name, family_name, orc_id) keys. The load
+    creates one author row per key, so an ORCID written with and without its
+    URL prefix, or with names differing in case, spacing or Unicode form,
+    becomes several rows for one person. Output: the bare ORCID, the number of
+    keys, the distinct ORCID spellings (sorted) and the number of distinct names.
+    """
+    keyed = staged.where(F.col("orc_id").isNotNull()).select(
+        bare_orcid("orc_id").alias("orcid"), "given_name", "family_name", "orc_id"
+    ).distinct()
+    return (
+        keyed.groupBy("orcid")
+        .agg(
+            F.count(F.lit(1)).alias("n_keys"),
+            F.array_sort(F.collect_set("orc_id")).alias("spellings"),
+            F.countDistinct("given_name", "family_name").alias("n_names"),
+        )
+        .where(F.col("n_keys") >= 2)
+    )
+
+
+ORCID_VARIANTS_SQL = f"""WITH {FLATTENED_AUTHORS_CTE},
+keyed AS (
+  SELECT DISTINCT trim(regexp_replace(orc_id, '^.*/', ''), ' ') AS orcid, given_name, family_name, orc_id
+  FROM flat WHERE given_name IS NOT NULL AND family_name IS NOT NULL AND orc_id IS NOT NULL
+)
+SELECT orcid, count(*)::BIGINT AS n_keys, list_sort(list(DISTINCT orc_id)) AS spellings,
+       count(DISTINCT (given_name, family_name))::BIGINT AS n_names
+FROM keyed GROUP BY orcid HAVING count(*) >= 2"""

@@ -54,4 +54,5 @@ def oracle_queries() -> dict[str, str]:
         "first_affiliation": authors.FIRST_AFFILIATIONS_SQL,
         "dimension_name_variants": audits.DIMENSION_NAME_VARIANTS_SQL,
         "stale_batches": runs.STALE_BATCHES_SQL,
+        "orcid_variants": audits.ORCID_VARIANTS_SQL,
     }
