@@ -3,7 +3,7 @@
 import collections
 import datetime
 
-
+import pytest
 from pyspark.sql import functions as F
 
 from scriptorium.operators.authors import staged_authors
@@ -76,8 +76,9 @@ def test_staged_authors_per_batch_match_python(spark, data_dir):
     assert got == want
 
 
-def test_daily_load_matches_sequential_python(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_daily_load_matches_sequential_python(spark, data_dir, tables):
+    folder = f"{data_dir}/{tables}"
     day = "2021-11-17"
     works = bf.read_rows(f"{folder}/works.parquet")
     authors = {(a["given_name"], a["family_name"], a["orc_id"]) for a in bf.read_rows(f"{folder}/author.parquet")}
@@ -118,9 +119,11 @@ def test_daily_load_matches_sequential_python(spark, data_dir):
     assert added.where(F.col("author_id").isNull() & (F.col("table_name") == "author")).count() == 0
 
 
-def test_stream_ingest_matches_python(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_stream_ingest_matches_python(spark, data_dir, tables):
     from scriptorium.streaming.ingest import ingest_landed
 
+    sf001 = f"{data_dir}/{tables}"
     files = bf.read_rows(f"{sf001}/landed_files.parquet")
     authors = {(a["given_name"], a["family_name"], a["orc_id"]) for a in bf.read_rows(f"{sf001}/author.parquet")}
     articles = {(a["title"], a["doi"], a["uri"]) for a in bf.read_rows(f"{sf001}/articles.parquet")}
