@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.functions.sqltext import FLATTENED_AUTHORS_CTE, subjects_sql
-from scriptorium.operators.works import matched_subjects
+from scriptorium.operators.works import explode_subjects
 from scriptorium.schemas import AUTHOR_KEY
 
 
 def subject_overlap(works: DataFrame) -> DataFrame:
     """DOIs whose journal titles match two or more subjects, with the sorted slugs."""
-    per_row = works.select("doi", F.explode(matched_subjects()).alias("subject"))
+    per_row = explode_subjects(works, ["doi"])
     return (
         per_row.groupBy("doi")
         .agg(F.array_sort(F.collect_set("subject")).alias("subjects"))

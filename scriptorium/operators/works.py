@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.dates import iso_date
 from scriptorium.functions.sqltext import WORK_SELECT, iso_date_sql, matches_sql
-from scriptorium.functions.text import matches_keyword, slug_text
+from scriptorium.functions.text import keyword_tokens, matches_keyword, slug_text, tokens
 from scriptorium.schemas import SUBJECTS, WORK_FIELDS
 
 Day = str | dt.date
@@ -45,15 +45,46 @@ def search_subject(works: DataFrame, keyword: str = "Economics", match: str = "a
     return works.where(matches_keyword("container_title", keyword, match))
 
 
-def matched_subjects(subjects: Sequence[str] = SUBJECTS) -> Column:
-    """Array of the slugs of all subjects a work's journal title matches."""
+def title_tokens() -> Column:
+    """All tokens of all journal titles of a work (empty for a NULL or empty list)."""
+    titles = F.coalesce(F.col("container_title"), F.array().cast("array<string>"))
+    return F.flatten(F.transform(titles, lambda t: F.coalesce(tokens(t), F.array().cast("array<string>"))))
+
+
+def matched_subjects(subjects: Sequence[str] = SUBJECTS, token_col: str | None = None) -> Column:
+    """Array of the slugs of all subjects a work's journal title matches.
+
+    A subject matches when any of its tokens occurs in some journal title, so
+    the union of all titles' tokens is tested. Pass ``token_col`` naming a
+    column that already holds :func:`title_tokens` to tokenize each work once
+    for all subjects.
+    """
+    all_tokens = F.col(token_col) if token_col else title_tokens()
     hits = [
-        F.when(matches_keyword("container_title", s), F.lit(slug_text(s)))
+        F.when(
+            F.arrays_overlap(all_tokens, F.array(*[F.lit(t) for t in keyword_tokens(s)])),
+            F.lit(slug_text(s)),
+        )
         for s in subjects
     ]
     return F.filter(F.array(*hits), lambda s: s.isNotNull())
 
 
+def explode_subjects(works: DataFrame, keep: Sequence, subjects: Sequence[str] = SUBJECTS) -> DataFrame:
+    """One row per (matching subject, work) with ``subject`` and ``keep``.
+
+    Titles are tokenized once per work into their own column. The outer
+    explode plus a filter on its output is deliberate: an inner explode would
+    let the optimizer push a non-empty check, and with it a second
+    tokenization, below the projection.
+    """
+    tokenized = works.withColumn("_tokens", title_tokens())
+    exploded = tokenized.select(
+        F.explode_outer(matched_subjects(subjects, "_tokens")).alias("subject"), *keep
+    )
+    return exploded.where(F.col("subject").isNotNull())
+
+
 # Check SQL (DuckDB) for the work selections.
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.functions.sqltext import WORK_SELECT, iso_date_sql, subjects_sql
-from scriptorium.operators.works import created_date, filter_type, matched_subjects, select_fields
+from scriptorium.operators.works import created_date, explode_subjects, filter_type, select_fields
 from scriptorium.schemas import FIRST_DAY, LAST_DAY, SUBJECTS, WORK_FIELDS
 
 
@@ -40,11 +40,8 @@ def extract_works(
     selected = select_fields(filter_type(works, work_type)).where(coarse).where(
         day.between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))
     )
-    return selected.select(
-        F.explode(matched_subjects(subjects)).alias("subject"),
-        day.alias("ds"),
-        *WORK_FIELDS,
-    )
+    out = explode_subjects(selected.withColumn("ds", day), ["ds", *WORK_FIELDS], subjects)
+    return out.select("subject", "ds", *WORK_FIELDS)
 
 
 # Check SQL (DuckDB): journal articles per matching subject over the default day range.
