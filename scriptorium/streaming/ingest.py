@@ -72,6 +72,7 @@ def ingest_landed(
     checkpoint: str,
     output: str,
     glob: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Load every landed file available now; return all rows the stream has added so far.
 
@@ -84,7 +85,7 @@ def ingest_landed(
         load_micro_batch(files, warehouse, quarantine, report, batch_id)
 
     query = (
-        read_landed_stream(spark, source_dir, glob)
+        read_landed_stream(spark, source_dir, glob, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(handle)
         .trigger(availableNow=True)

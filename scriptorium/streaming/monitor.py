@@ -47,11 +47,22 @@ def batch_status(files: DataFrame) -> DataFrame:
     )
 
 
-def read_landed_stream(spark: SparkSession, source_dir: str, glob: str | None = None) -> DataFrame:
-    """The landed-files table under ``source_dir`` as a stream of file rows."""
+def read_landed_stream(
+    spark: SparkSession,
+    source_dir: str,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The landed-files table under ``source_dir`` as a stream of file rows.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
+    worked off in several bounded micro-batches rather than one.
+    """
     reader = spark.readStream.schema(LANDED_FILE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)
 
 
