@@ -22,12 +22,13 @@ from scriptorium.operators.authors import (
     missing_names,
     require_values,
 )
+from scriptorium.operators.joins import maybe_broadcast
 from scriptorium.operators.keys import assign_keys, max_key, ordering
 from scriptorium.operators.works import filter_created, filter_type, search_subject, select_fields
 from scriptorium.plans.extract import extract_works as extract
-from scriptorium.schemas import AUTHOR_COLUMNS, FIRST_DAY, LAST_DAY, SUBJECTS, WORK_FIELDS
-from scriptorium.session import materialize, run_dir
-from scriptorium.sources.landed import explode_records, landed_records, parse_bodies
+from scriptorium.schemas import AUTHOR_COLUMNS, FIRST_DAY, LAST_DAY, SUBJECTS
+from scriptorium.session import run_dir
+from scriptorium.sources.landed import landed_records, parse_bodies
 from scriptorium.sources.landing import land_works, read_landing
 from scriptorium.sources.warehouse import Warehouse, staging_name
 from scriptorium.tables import read_table
@@ -278,21 +279,23 @@ def _earliest_batch(files: DataFrame) -> tuple[str, str]:
 def validate_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Status and counts of every landed file; ok records and quarantined items are written out.
 
-    Bodies are parsed once into a checkpoint; the record table, the two
-    quarantine tables and the report all read from it.
+    Nothing but the outputs is written: the small per-file report first, then
+    the records of ok files (a second parse) as one table partitioned by
+    reason ('ok', or 'missing_doi' for quarantined records), then the bodies
+    of files that are not ok, found by joining the report back to the files.
     """
-    parsed = materialize(parse_bodies(_landed(spark, folder)))
+    files = _landed(spark, folder)
     root = run_dir(spark, "validated")
-    records = explode_records(parsed, ("path", "subject", "ds"))
-    records = records.select("path", "subject", "ds", "rec_pos", *[F.col("r").getField(f).alias(f) for f in WORK_FIELDS])
-    records.where(F.col("doi").isNotNull()).write.mode("overwrite").parquet(f"{root}/records")
-    records.where(F.col("doi").isNull()).withColumn("reason", F.lit("missing_doi")).write.mode("overwrite").parquet(
-        f"{root}/quarantine/records"
+    parse_bodies(files).select("path", "subject", "ds", "status", "n_records", "n_missing_doi").write.parquet(
+        f"{root}/report"
     )
-    parsed.where(F.col("status") != "ok").select("path", "subject", "ds", F.col("status").alias("reason"), "body").write.mode(
-        "overwrite"
-    ).parquet(f"{root}/quarantine/files")
-    return parsed.select("path", "subject", "ds", "status", "n_records", "n_missing_doi")
+    report = spark.read.parquet(f"{root}/report")
+    records = landed_records(files)
+    reason = F.when(F.col("doi").isNull(), F.lit("missing_doi")).otherwise(F.lit("ok"))
+    records.withColumn("reason", reason).write.partitionBy("reason").parquet(f"{root}/records")
+    bad, _ = maybe_broadcast(report.where(F.col("status") != "ok").select("path", F.col("status").alias("reason")))
+    files.select("path", "subject", "ds", "body").join(bad, "path").write.parquet(f"{root}/quarantine_files")
+    return report
 
 
 def batch_row_counts(spark: SparkSession, folder: str, start: str = FIRST_DAY, end: str = LAST_DAY) -> DataFrame:
