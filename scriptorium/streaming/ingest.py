@@ -37,12 +37,15 @@ def load_micro_batch(files: DataFrame, warehouse: Warehouse, quarantine: str, re
     spark = files.sparkSession
     target = f"{report}/batch_id={batch_id}"
     if not path_exists(spark, f"{target}/_SUCCESS"):
-        parsed = materialize(parse_bodies(files))
+        parsed = parse_bodies(files)
         parsed.where(F.col("status") != OK).select(*BATCH, F.col("status").alias("reason"), "body").write.mode(
             "overwrite"
         ).parquet(f"{quarantine}/files/batch_id={batch_id}")
-        records = explode_records(parsed, BATCH)
-        records = records.select(*BATCH, *[F.col("r").getField(f).alias(f) for f in WORK_FIELDS])
+        # Only the typed records are checkpointed (not the raw bodies): they
+        # feed the quarantine, the staged authors and the candidate articles.
+        records = materialize(
+            explode_records(parsed, BATCH).select(*BATCH, *[F.col("r").getField(f).alias(f) for f in WORK_FIELDS])
+        )
         records.where(F.col("doi").isNull()).select(*BATCH).withColumn("reason", F.lit("missing_doi")).write.mode(
             "overwrite"
         ).parquet(f"{quarantine}/records/batch_id={batch_id}")
