@@ -62,7 +62,8 @@ def stage_batches(
     """
     spark = batches.sparkSession
     path = f"{warehouse.root}/staging/authors_by_batch"
-    write_batches(staged_authors(batches, by=("subject", "ds")), path, listed, "parquet")
+    staged = staged_authors(batches, by=("subject", "ds")).hint("rebalance", "subject", "ds")
+    write_batches(staged, path, listed, "parquet")
     if named_tables:
         for subject, day in listed:
             warehouse.register_staging(staging_name(f"{day}T00:00:00", subject), f"{path}/subject={subject}/ds={day}")

@@ -66,11 +66,12 @@ def land_works(
     """Write works (subject, ds and the 13 fields) as JSON partitioned by subject and ds.
 
     A rerun replaces only its batches, including listed batches that became empty.
-    Range partitioning on (batch, doi) keeps a small batch inside one task (one
-    file) while a hot batch is split over many tasks by its DOIs, instead of the
-    whole batch landing on the single task that hashing would pick.
+    The rows are rebalanced on the batch columns before the write: adaptive
+    execution coalesces small batches into few files and splits a hot batch
+    over several tasks, with no sampling pass over the input (which range
+    partitioning would need).
     """
-    rows = batches.select("subject", "ds", *WORK_FIELDS).repartitionByRange("subject", "ds", "doi")
+    rows = batches.select("subject", "ds", *WORK_FIELDS).hint("rebalance", "subject", "ds")
     write_batches(rows, root, listed, "json")
 
 
