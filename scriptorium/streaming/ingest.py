@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.operators.articles import project_articles
 from scriptorium.operators.authors import staged_authors
+from scriptorium.operators.joins import maybe_broadcast
 from scriptorium.plans.load import load_additions, split_additions
 from scriptorium.schemas import LOAD_OUTPUT, WORK_FIELDS
 from scriptorium.session import materialize, path_exists
@@ -37,14 +38,20 @@ def load_micro_batch(files: DataFrame, warehouse: Warehouse, quarantine: str, re
     spark = files.sparkSession
     target = f"{report}/batch_id={batch_id}"
     if not path_exists(spark, f"{target}/_SUCCESS"):
-        parsed = parse_bodies(files)
-        parsed.where(F.col("status") != OK).select(*BATCH, F.col("status").alias("reason"), "body").write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine}/files/batch_id={batch_id}")
+        # Each file's status is checkpointed on its own (small); filtering the
+        # parse result directly would push the filter, and the parse, below
+        # the spreading of the files. Bad files' bodies come from a join.
+        status = materialize(parse_bodies(files).select("path", "status"))
+        bad, _ = maybe_broadcast(status.where(F.col("status") != OK).select("path", F.col("status").alias("reason")))
+        files.select(*BATCH, "body").join(bad, "path").write.mode("overwrite").parquet(
+            f"{quarantine}/files/batch_id={batch_id}"
+        )
         # Only the typed records are checkpointed (not the raw bodies): they
         # feed the quarantine, the staged authors and the candidate articles.
         records = materialize(
-            explode_records(parsed, BATCH).select(*BATCH, *[F.col("r").getField(f).alias(f) for f in WORK_FIELDS])
+            explode_records(parse_bodies(files), BATCH).select(
+                *BATCH, *[F.col("r").getField(f).alias(f) for f in WORK_FIELDS]
+            )
         )
         records.where(F.col("doi").isNull()).select(*BATCH).withColumn("reason", F.lit("missing_doi")).write.mode(
             "overwrite"
