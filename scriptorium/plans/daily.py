@@ -31,6 +31,7 @@ from scriptorium.plans.load import (
 )
 from scriptorium.schemas import AUTHOR_COLUMNS, LOAD_OUTPUT, SUBJECTS
 from scriptorium.sources.landing import land_works, read_landing, write_batches
+from scriptorium.session import materialize
 from scriptorium.sources.warehouse import Warehouse, staging_name
 
 ORDER = ("ds", "_subject_rank")
@@ -114,7 +115,10 @@ def load_records(
     """
     records = records.withColumn("_subject_rank", subject_rank(subjects))
     staged = stage_batches(records, warehouse, listed, named_staging).withColumn("_subject_rank", subject_rank(subjects))
-    candidates = project_articles(records, keep=("subject", "ds", "_subject_rank"))
+    # The candidates feed the DOI check, the size check, the broadcast and the
+    # anti join: checkpoint the six projected columns once instead of reading
+    # and parsing the landed JSON for each.
+    candidates = materialize(project_articles(records, keep=("subject", "ds", "_subject_rank")))
     require_doi(candidates)
     added = load_additions(
         staged,
