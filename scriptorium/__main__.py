@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
         load.add_argument("--strict", action="store_true")
         load.add_argument("--database", default="scholarly")
         load.add_argument("--report", help="folder to write the added rows to as Parquet")
+        load.add_argument("--journal", help="shared folder that makes the load resumable after a failure")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"scriptorium-{args.command}").getOrCreate()
@@ -56,9 +57,11 @@ def main(argv: list[str] | None = None) -> None:
     works = spark.read.parquet(args.works)
     warehouse = Warehouse(spark, args.warehouse, database=args.database)
     if args.command == "daily":
-        added = daily_load(works, warehouse, args.landing, args.start, strict=args.strict)
+        added = daily_load(works, warehouse, args.landing, args.start, strict=args.strict, journal=args.journal)
     else:
-        added = backfill(works, warehouse, args.landing, args.start, args.end, strict=args.strict)
+        added = backfill(
+            works, warehouse, args.landing, args.start, args.end, strict=args.strict, journal=args.journal
+        )
     if args.report:
         added.write.mode("overwrite").parquet(args.report)
 

@@ -31,7 +31,7 @@ from scriptorium.plans.load import (
 )
 from scriptorium.schemas import AUTHOR_COLUMNS, LOAD_OUTPUT, SUBJECTS
 from scriptorium.sources.landing import land_works, read_landing, write_batches
-from scriptorium.session import materialize
+from scriptorium.session import materialize, path_exists
 from scriptorium.sources.warehouse import Warehouse, staging_name
 
 ORDER = ("ds", "_subject_rank")
@@ -86,6 +86,7 @@ def load_batches(
     subjects: Sequence[str] = SUBJECTS,
     strict: bool = False,
     named_staging: bool = True,
+    journal: str | None = None,
 ) -> DataFrame:
     """Land, stage and load the given batches in (ds, subject) order; return the added rows."""
     warehouse.create()
@@ -98,7 +99,7 @@ def load_batches(
         F.col("ds").isin([F.lit(d).cast("date") for d in days]) if days else F.lit(False)
     )
     landed = landed.join(wanted, ["subject", "ds"], "left_semi")
-    return load_records(landed, warehouse, listed, subjects, strict, named_staging)
+    return load_records(landed, warehouse, listed, subjects, strict, named_staging, journal)
 
 
 def load_records(
@@ -108,11 +109,19 @@ def load_records(
     subjects: Sequence[str] = SUBJECTS,
     strict: bool = False,
     named_staging: bool = True,
+    journal: str | None = None,
 ) -> DataFrame:
     """Stage and load landed work records (with subject and ds) in (ds, subject) order.
 
     Raises before writing when a record has no DOI. Returns the added rows.
+
+    With ``journal`` (a folder in shared storage, one per load) the added rows
+    are written there before either table is touched. Running the same load
+    again with the same journal, after a failure at any point, reuses those
+    rows and appends only the ones whose key the tables do not hold yet.
     """
+    if journal and path_exists(warehouse.spark, f"{journal}/_SUCCESS"):
+        return _append_journal(warehouse, journal)
     records = records.withColumn("_subject_rank", subject_rank(subjects))
     staged = stage_batches(records, warehouse, listed, named_staging).withColumn("_subject_rank", subject_rank(subjects))
     # The candidates feed the DOI check, the size check, the broadcast and the
@@ -128,12 +137,26 @@ def load_records(
         order=ORDER,
         strict=strict,
     )
+    if journal:
+        added.write.mode("overwrite").parquet(journal)
+        return _append_journal(warehouse, journal)
     authors, articles = split_additions(added)
     warehouse.append("author", authors)
     warehouse.append("articles", articles)
     return added
 
 
+def _append_journal(warehouse: Warehouse, journal: str) -> DataFrame:
+    """Append the journal's rows whose keys the tables do not hold yet; return all its rows."""
+    added = warehouse.spark.read.parquet(journal)
+    authors, articles = split_additions(added)
+    held_authors = warehouse.table("author").select("author_id")
+    held_articles = warehouse.table("articles").select("article_id")
+    warehouse.append("author", authors.join(held_authors, "author_id", "left_anti"))
+    warehouse.append("articles", articles.join(held_articles, "article_id", "left_anti"))
+    return added
+
+
 def daily_load(
     works: DataFrame,
     warehouse: Warehouse,
@@ -141,11 +164,15 @@ def daily_load(
     day: str | dt.date,
     subjects: Sequence[str] = SUBJECTS,
     strict: bool = False,
+    journal: str | None = None,
 ) -> DataFrame:
-    """Run one logical day for all subjects; return one row per added author or article."""
+    """Run one logical day for all subjects; return one row per added author or article.
+
+    ``journal`` makes the run resumable after a failure (see :func:`load_records`).
+    """
     batches = extract_works(works, subjects, day, day)
     listed = [(slug_text(s), str(day)) for s in subjects]
-    added = load_batches(batches, warehouse, landing_root, listed, subjects, strict)
+    added = load_batches(batches, warehouse, landing_root, listed, subjects, strict, journal=journal)
     return added.drop("ds")
 
 
@@ -157,12 +184,16 @@ def backfill(
     end: str | dt.date,
     subjects: Sequence[str] = SUBJECTS,
     strict: bool = False,
+    journal: str | None = None,
 ) -> DataFrame:
-    """Load every day of [start, end] in one job, adding what daily loads in order would add."""
+    """Load every day of [start, end] in one job, adding what daily loads in order would add.
+
+    ``journal`` makes the run resumable after a failure (see :func:`load_records`).
+    """
     days = _days(start, end)
     batches = extract_works(works, subjects, start, end)
     listed = [(slug_text(s), d) for d in days for s in subjects]
-    return load_batches(batches, warehouse, landing_root, listed, subjects, strict, named_staging=False)
+    return load_batches(batches, warehouse, landing_root, listed, subjects, strict, named_staging=False, journal=journal)
 
 
 def resume_daily_load(
