@@ -29,7 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CHUNK_CHARS, OVERLAP_CHARS = 32_768, 1_024
 
 #: Pieces whose ids a worker remembers.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 
