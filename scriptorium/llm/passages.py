@@ -129,14 +129,14 @@ def _windows(docs: DataFrame, shard) -> DataFrame:
                 start = automaton.windows(hashes, first)
                 text = np.searchsorted(first, start, side="right") - 1
                 found = words.hash_runs(hashes, WINDOW)[start].view(np.int64) if len(start) else np.zeros(0, np.int64)
-                rows = batch.slice(a, b - a).select(["row", "doc_id"]).take(pa.array(text))
-                yield pa.RecordBatch.from_arrays([pa.array(found), *rows.columns, pa.array((start - first[text]).astype(np.int64))], names=["window", "row", "doc_id", "start"])
+                rows = batch.slice(a, b - a).select(["id", "row"]).take(pa.array(text))
+                yield pa.RecordBatch.from_arrays([pa.array(found), *rows.columns, pa.array((start - first[text]).astype(np.int64))], names=["window", "id", "row", "start"])
 
-    return docs.mapInArrow(locate, "window long, row long, doc_id long, start long")
+    return docs.mapInArrow(locate, "window long, id long, row long, start long")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(row, starts) of all windows of ``docs`` (row, doc_id, text) whose words also start earlier."""
+    """(id, row, starts) of all windows of ``docs`` (id, row, text) whose words also start earlier."""
     context = docs.sparkSession.sparkContext
     recurring = materialize(recurring_phrases(docs))
     shards = max(1, -(-recurring.count() // (SHARD * 9 // 10)))
@@ -148,9 +148,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     if shards > 1:
         found = found.distinct()  # a window can hold phrases of several shards
     found = materialize(found)
-    place = F.struct(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "row", "start")
+    place = F.struct("id", "row", "start")
     first = found.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("window", "first")
-    return found.join(first, "window").where(place != F.col("first")).groupBy("row").agg(F.collect_list("start").alias("starts"))
+    return found.join(first, "window").where(place != F.col("first")).groupBy("id", "row").agg(F.collect_list("start").alias("starts"))
 
 
 def remove_passages(docs: DataFrame) -> DataFrame:
@@ -158,13 +158,13 @@ def remove_passages(docs: DataFrame) -> DataFrame:
 
     A word is removed if a window of 20 words of its text covers it whose words
     also start earlier: in a smaller doc_id, or before it in the same text (NULL
-    comes first; rows that share a doc_id count in the order of the table, which must
-    read the same each time, as files do). ``kept_text`` is the text itself where
+    comes first; different texts of one doc_id have a fixed order of their own, and rows
+    that repeat both doc_id and text count as one). ``kept_text`` is the text itself where
     nothing is removed, and else the kept words joined by spaces. NULL texts have no
     words. Columns of these names are replaced.
     """
-    docs = docs.drop("words", "removed", "kept_text").withColumn("row", F.monotonically_increasing_id())
-    starts = repeated_windows(docs.select("row", "doc_id", "text"))
+    docs = words.with_row_key(docs.drop("words", "removed", "kept_text"))
+    starts = repeated_windows(docs.select("id", "row", "text"))
 
     @F.arrow_udf("struct<words: long, removed: long, kept_text: string>")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
@@ -184,8 +184,8 @@ def remove_passages(docs: DataFrame) -> DataFrame:
             out.append({"words": len(a), "removed": len(a) - len(kept), "kept_text": b" ".join([raw[a[i] : b[i]] for i in kept]).decode()})
         return pa.array(out, pa.struct([("words", pa.int64()), ("removed", pa.int64()), ("kept_text", pa.string())]))
 
-    joined = docs.join(starts, "row", "left").withColumn("_cut", cut("text", "starts"))
-    return joined.select(*[c for c in docs.columns if c != "row"], "_cut.words", "_cut.removed", "_cut.kept_text")
+    joined = docs.join(starts, ["id", "row"], "left").withColumn("_cut", cut("text", "starts"))
+    return joined.select(*[c for c in docs.columns if c not in ("id", "row")], "_cut.words", "_cut.removed", "_cut.kept_text")
 
 
 def passage_digests(spark: SparkSession, tables: str) -> DataFrame:

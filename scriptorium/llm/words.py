@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Bytes hashed at a time; bounds the memory of the temporary arrays.
 BLOCK = 1 << 20
@@ -103,3 +105,12 @@ def slices(offsets: np.ndarray, most: int = 4 * BLOCK) -> Iterator[tuple[int, in
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
         yield at, min(to, n)
         at = to
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``id`` (doc_id, NULL as the least number) and ``row`` (a hash of the text).
+
+    Unlike a running number, the pair is the same however often and in whatever
+    order the rows are read. Columns of these names are replaced.
+    """
+    return docs.withColumn("id", F.coalesce("doc_id", F.lit(-(2**63)))).withColumn("row", F.xxhash64("text"))
