@@ -134,7 +134,12 @@ def _candidates(docs: DataFrame, shared) -> DataFrame:
 
 
 def _sort_strings(rows: pd.DataFrame) -> pd.DataFrame:
-    """Repeated byte ranges of one bucket of stretches."""
+    """Repeated byte ranges of one bucket of stretches. Equal stretches are whole repeats and are sorted once."""
+    code, _ = pd.factorize(rows["text"])
+    copied = np.bincount(code)[code] > 1
+    found = rows[copied]
+    found = pd.DataFrame({"id": found["id"], "row": found["row"], "start": found["start"], "end": found["start"] + found["size"] + LENGTH - 1})
+    rows, copied = rows[~pd.Series(code).duplicated().to_numpy()], copied[~pd.Series(code).duplicated().to_numpy()]
     sizes = rows["size"].to_numpy()
     before = np.cumsum(np.append(0, sizes + LENGTH - 1))[:-1]
     which = np.repeat(np.arange(len(rows)), sizes)
@@ -143,7 +148,9 @@ def _sort_strings(rows: pd.DataFrame) -> pd.DataFrame:
     cut = np.flatnonzero(np.append(True, (np.diff(again) != 1) | (np.diff(which[again]) != 0))) if len(again) else again
     head, tail = again[cut], again[np.append(cut[1:], len(again)) - 1] if len(again) else again
     begin = rows["start"].to_numpy()[which[head]]
-    return pd.DataFrame({"id": rows["id"].to_numpy()[which[head]], "row": rows["row"].to_numpy()[which[head]], "start": begin + inner[head], "end": begin + inner[tail] + LENGTH})
+    head, tail, begin = (x[~copied[which[head]]] for x in (head, tail, begin))
+    single = pd.DataFrame({"id": rows["id"].to_numpy()[which[head]], "row": rows["row"].to_numpy()[which[head]], "start": begin + inner[head], "end": begin + inner[tail] + LENGTH})
+    return pd.concat([found, single])
 
 
 def _hash_strings(batches):

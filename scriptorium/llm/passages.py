@@ -23,38 +23,58 @@ from scriptorium.tables import read_table
 WINDOW, PHRASE = 20, 3
 
 #: Phrases of one automaton at most (about 200 MB in each worker).
-SHARD = 800_000
+SHARD = 300_000
 
 
-def word_letters(hashes: np.ndarray) -> np.ndarray:
-    """One of 2**20 letters for each word, so that a text is a string of words."""
-    return (hashes >> np.uint64(44)).astype(np.int64)
+def word_codes(hashes: np.ndarray) -> np.ndarray:
+    """A 15-bit code for each word. Words can share one, so whole windows are compared in the end."""
+    return (hashes >> np.uint64(49)).astype(np.int64)
 
 
-def phrases(hashes: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The phrases picked in the texts: the least one of each window, so that equal windows pick the same.
+def spell(codes: np.ndarray) -> str:
+    """Codes as three letters each, of three different alphabets; small alphabets keep an automaton fast."""
+    letters = np.stack([codes >> 10, (codes >> 5 & 31) + 32, (codes & 31) + 64], 1) + 32
+    return letters.astype(np.uint8).tobytes().decode("latin-1")
+
+
+def _order(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every phrase (three codes in one number) and its place in an order of all phrases.
 
-    Phrases of long words come first in the order, since they recur by chance less often.
+    Phrases of long words come first, since they recur by chance less often.
     """
-    letters = word_letters(hashes)
-    n = len(letters) - PHRASE + 1
-    if n < WINDOW - PHRASE + 1:
-        return np.zeros(0, np.int64)
-    packed = letters[:n] << 40 | letters[1 : n + 1] << 20 | letters[2 : n + 2]
+    codes = word_codes(hashes)
+    n = max(0, len(codes) - PHRASE + 1)
+    packed = codes[:n] << 30 | codes[1 : n + 1] << 15 | codes[2 : n + 2]
     length = sizes[:n] + sizes[1 : n + 1] + sizes[2 : n + 2]
     order = words.mix(packed.astype(np.uint64)) >> np.uint64(4)
-    order |= np.maximum(0, 15 - length).astype(np.uint64) << np.uint64(60)
-    span, least = 1, order
-    while span < WINDOW - PHRASE + 1:  # sliding minimum by doubling
-        step = min(span, WINDOW - PHRASE + 1 - span)
-        least = np.minimum(least[: len(least) - step], least[step:])
+    return packed, order | np.maximum(0, 15 - length).astype(np.uint64) << np.uint64(60)
+
+
+def _least(order: np.ndarray) -> np.ndarray:
+    """The least phrase of each window, by doubling."""
+    span, wide = 1, WINDOW - PHRASE + 1
+    while span < wide:
+        step = min(span, wide - span)
+        order = np.minimum(order[: max(0, len(order) - step)], order[step:])
         span += step
-    whole = np.ones(len(least), dtype=bool)
-    for end in first[1:-1]:  # windows that reach into the next text
+    return order
+
+
+def _whole(n: int, first: np.ndarray) -> np.ndarray:
+    """Which of the first ``n`` windows lie within one text."""
+    whole = np.ones(n, dtype=bool)
+    for end in first[1:-1]:
         whole[max(0, end - WINDOW + 1) : end] = False
-    chosen = np.zeros(n, dtype=bool)
-    least = np.where(whole, least, np.uint64(0xFFFFFFFFFFFFFFFF))
-    for shift in range(WINDOW - PHRASE + 1):
+    return whole
+
+
+def phrases(hashes: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The phrases picked in the texts: the least one of each window, so that equal windows pick the same."""
+    packed, order = _order(hashes, sizes)
+    least = _least(order)
+    least = np.where(_whole(len(least), first), least, np.uint64(0xFFFFFFFFFFFFFFFF))
+    chosen = np.zeros(len(packed), dtype=bool)
+    for shift in range(WINDOW - PHRASE + 1 if len(least) else 0):
         chosen[shift : shift + len(least)] |= order[shift : shift + len(least)] == least
     return packed[chosen]
 
@@ -88,11 +108,10 @@ class Automaton:
     def __init__(self, packed: np.ndarray):
         import ahocorasick
 
-        letters = np.stack([packed >> 40, packed >> 20 & 0xFFFFF, packed & 0xFFFFF], 1) + 0x10000
-        joined = letters.astype("<u4").tobytes().decode("utf-32-le")
+        joined = spell(np.stack([packed >> 30, packed >> 15 & 0x7FFF, packed & 0x7FFF], 1).ravel())
         self.trie = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for i in range(0, len(joined), PHRASE):
-            self.trie.add_word(joined[i : i + PHRASE], 1)
+        for i in range(0, len(joined), 3 * PHRASE):
+            self.trie.add_word(joined[i : i + 3 * PHRASE], 1)
         self.trie.make_automaton()
 
     @classmethod
@@ -103,20 +122,16 @@ class Automaton:
             cls._made = (name, cls(shared.value))
         return cls._made[1]
 
-    def windows(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """First word of every whole window that holds a phrase."""
-        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        if not len(self.trie) or not len(hashes):
+    def windows(self, hashes: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """First word of every window within one text whose picked phrase is found."""
+        _, order = _order(hashes, sizes)
+        if not len(self.trie) or not len(order):
             return np.zeros(0, np.int64)
-        spaced = np.full(len(hashes) + len(first), 32, dtype="<u4")  # a space between texts
-        spaced[np.arange(len(hashes)) + text] = word_letters(hashes) + 0x10000
-        last = np.fromiter((end for end, _ in self.trie.iter(spaced.tobytes().decode("utf-32-le"))), np.int64)
-        last -= np.searchsorted(first[1:] + np.arange(len(first) - 1), last, side="left")
-        change = np.zeros(len(hashes) + 1, dtype=np.int64)
-        np.add.at(change, np.maximum(last - WINDOW + 1, first[text[last]]), 1)
-        np.add.at(change, last - PHRASE + 2, -1)
-        start = np.flatnonzero(np.cumsum(change[:-1]) > 0)
-        return start[start + WINDOW <= first[text[start] + 1]]
+        last = np.fromiter((end for end, _ in self.trie.iter(spell(word_codes(hashes)))), np.int64) // 3
+        found = np.full(len(order), 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)
+        found[last - PHRASE + 1] = order[last - PHRASE + 1]
+        least = _least(order)
+        return np.flatnonzero((_least(found) == least) & _whole(len(least), first))
 
 
 def _windows(docs: DataFrame, shard) -> DataFrame:
@@ -125,8 +140,8 @@ def _windows(docs: DataFrame, shard) -> DataFrame:
     def locate(batches):
         automaton = Automaton.of(name, shard)
         for batch in batches:
-            for a, b, hashes, _, first in _scan(batch["text"]):
-                start = automaton.windows(hashes, first)
+            for a, b, hashes, sizes, first in _scan(batch["text"]):
+                start = automaton.windows(hashes, sizes, first)
                 text = np.searchsorted(first, start, side="right") - 1
                 found = words.hash_runs(hashes, WINDOW)[start].view(np.int64) if len(start) else np.zeros(0, np.int64)
                 rows = batch.slice(a, b - a).select(["id", "row"]).take(pa.array(text))
@@ -147,7 +162,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         found = part if found is None else found.union(part)
     if shards > 1:
         found = found.distinct()  # a window can hold phrases of several shards
-    found = materialize(found)
+    # Finding the windows again costs less than storing them: they hold a good part of all words.
     place = F.struct("id", "row", "start")
     first = found.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("window", "first")
     return found.join(first, "window").where(place != F.col("first")).groupBy("id", "row").agg(F.collect_list("start").alias("starts"))

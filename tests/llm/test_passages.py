@@ -23,7 +23,7 @@ def brute(texts):
     return out
 
 
-@pytest.mark.parametrize("shard", [800_000, 3_000])
+@pytest.mark.parametrize("shard", [300_000, 1_000])
 def test_all_documents(spark, sf001, monkeypatch, shard):
     monkeypatch.setattr(passages, "SHARD", shard)
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
