@@ -31,7 +31,7 @@ from scriptorium.session import run_dir
 from scriptorium.sources.landed import landed_records, parse_bodies
 from scriptorium.sources.landing import land_works, read_landing
 from scriptorium.sources.warehouse import Warehouse, staging_name
-from scriptorium.tables import read_table
+from scriptorium.tables import read_table, table_pattern
 
 STAGED_ORDER = ("given_name", "family_name", "orc_id", "organization", "run_ts", "subject")
 """Declared order of staged authors, used for previews and ordered keys."""
@@ -360,7 +360,7 @@ def landing_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
     from scriptorium.streaming.monitor import monitor_landing
 
     base = run_dir(spark, "monitor")
-    return monitor_landing(spark, folder, f"{base}/status", f"{base}/checkpoint", glob="landed_files.parquet")
+    return monitor_landing(spark, table_pattern(folder, "landed_files"), f"{base}/status", f"{base}/checkpoint")
 
 
 # Check SQL (DuckDB) for jobs defined here.

@@ -36,8 +36,11 @@ def filter_created(works: DataFrame, start: Day, end: Day) -> DataFrame:
 
     Works with an unparseable creation time are dropped; ``start > end`` keeps none.
     """
-    d = created_date()
-    return works.where(d.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    d, text = created_date(), F.col("created").getField("date_time")
+    # Implied by the exact check, this plain text range reaches the Parquet reader, which can skip row groups.
+    next_day = (dt.date.fromisoformat(str(end)) + dt.timedelta(days=1)).isoformat()
+    coarse = (text >= F.lit(str(start))) & (text < F.lit(next_day))
+    return works.where(coarse).where(d.between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
 
 
 def search_subject(works: DataFrame, keyword: str = "Economics", match: str = "any") -> DataFrame:

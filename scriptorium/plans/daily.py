@@ -20,18 +20,17 @@ from scriptorium.operators.articles import project_articles
 from scriptorium.operators.authors import staged_authors
 from scriptorium.operators.keys import max_key
 from scriptorium.operators.runs import failed_batches
+from scriptorium.plans import journal as journals
 from scriptorium.plans.extract import extract_works
 from scriptorium.plans.load import (
-    insert_if_absent,
     load_additions,
     require_doi,
     split_additions,
     subject_rank,
-    with_new_keys,
 )
 from scriptorium.schemas import AUTHOR_COLUMNS, LOAD_OUTPUT, SUBJECTS
 from scriptorium.sources.landing import land_works, read_landing, write_batches
-from scriptorium.session import materialize, path_exists
+from scriptorium.session import materialize
 from scriptorium.sources.warehouse import Warehouse, staging_name
 
 ORDER = ("ds", "_subject_rank")
@@ -51,23 +50,20 @@ def stage_batches(
     batches: DataFrame,
     warehouse: Warehouse,
     listed: Sequence[tuple[str, str]],
-    named_tables: bool = True,
 ) -> DataFrame:
     """Stage the authors of each listed batch and replace its run's staging rows.
 
     All batches are written in one job to a staging table partitioned by
-    subject and ds (only the listed batches are replaced). With
-    ``named_tables`` each run also gets its ``author_<ts>_<subject>`` table, a
-    catalog entry over its batch folder. The staged rows are read back from
+    subject and ds (only the listed batches are replaced). Each run also gets
+    its ``author_<ts>_<subject>`` table, a catalog entry over its batch folder. The staged rows are read back from
     that write, which doubles as the cut in lineage the load needs.
     """
     spark = batches.sparkSession
     path = f"{warehouse.root}/staging/authors_by_batch"
     staged = staged_authors(batches, by=("subject", "ds")).hint("rebalance", "subject", "ds")
     write_batches(staged, path, listed, "parquet")
-    if named_tables:
-        for subject, day in listed:
-            warehouse.register_staging(staging_name(f"{day}T00:00:00", subject), f"{path}/subject={subject}/ds={day}")
+    for subject, day in listed:
+        warehouse.register_staging(staging_name(f"{day}T00:00:00", subject), f"{path}/subject={subject}/ds={day}")
     wanted = spark.createDataFrame(list(listed), "subject string, ds string").select(
         "subject", F.col("ds").cast("date").alias("ds")
     )
@@ -85,7 +81,6 @@ def load_batches(
     listed: Sequence[tuple[str, str]],
     subjects: Sequence[str] = SUBJECTS,
     strict: bool = False,
-    named_staging: bool = True,
     journal: str | None = None,
 ) -> DataFrame:
     """Land, stage and load the given batches in (ds, subject) order; return the added rows."""
@@ -99,7 +94,7 @@ def load_batches(
         F.col("ds").isin([F.lit(d).cast("date") for d in days]) if days else F.lit(False)
     )
     landed = landed.join(wanted, ["subject", "ds"], "left_semi")
-    return load_records(landed, warehouse, listed, subjects, strict, named_staging, journal)
+    return load_records(landed, warehouse, listed, subjects, strict, journal)
 
 
 def load_records(
@@ -108,22 +103,23 @@ def load_records(
     listed: Sequence[tuple[str, str]],
     subjects: Sequence[str] = SUBJECTS,
     strict: bool = False,
-    named_staging: bool = True,
     journal: str | None = None,
 ) -> DataFrame:
     """Stage and load landed work records (with subject and ds) in (ds, subject) order.
 
     Raises before writing when a record has no DOI. Returns the added rows.
 
-    With ``journal`` (a folder in shared storage, one per load) the added rows
-    are written there before either table is touched. Running the same load
-    again with the same journal, after a failure at any point, reuses those
-    rows and appends only the ones whose key the tables do not hold yet.
+    With ``journal`` (a new folder in shared storage for each load) the added rows
+    are written there before either table is touched. Running the same load again
+    with the same journal, after a failure at any point, reuses those rows. Any
+    other load of the warehouse first finishes what a failed one has left.
     """
-    if journal and path_exists(warehouse.spark, f"{journal}/_SUCCESS"):
-        return _append_journal(warehouse, journal)
+    journals.finish(warehouse)
+    batches = ",".join(f"{s}/{d}" for s, d in listed)
+    if journal and journals.written(warehouse, journal, batches):
+        return warehouse.spark.read.parquet(journal)
     records = records.withColumn("_subject_rank", subject_rank(subjects))
-    staged = stage_batches(records, warehouse, listed, named_staging).withColumn("_subject_rank", subject_rank(subjects))
+    staged = stage_batches(records, warehouse, listed).withColumn("_subject_rank", subject_rank(subjects))
     # The candidates feed the DOI check, the size check, the broadcast and the
     # anti join: checkpoint the six projected columns once instead of reading
     # and parsing the landed JSON for each.
@@ -138,25 +134,15 @@ def load_records(
         strict=strict,
     )
     if journal:
-        added.write.mode("overwrite").parquet(journal)
-        return _append_journal(warehouse, journal)
+        journals.record(warehouse, journal, batches, added)
+        journals.finish(warehouse)
+        return warehouse.spark.read.parquet(journal)
     authors, articles = split_additions(added)
     warehouse.append("author", authors)
     warehouse.append("articles", articles)
     return added
 
 
-def _append_journal(warehouse: Warehouse, journal: str) -> DataFrame:
-    """Append the journal's rows whose keys the tables do not hold yet; return all its rows."""
-    added = warehouse.spark.read.parquet(journal)
-    authors, articles = split_additions(added)
-    held_authors = warehouse.table("author").select("author_id")
-    held_articles = warehouse.table("articles").select("article_id")
-    warehouse.append("author", authors.join(held_authors, "author_id", "left_anti"))
-    warehouse.append("articles", articles.join(held_articles, "article_id", "left_anti"))
-    return added
-
-
 def daily_load(
     works: DataFrame,
     warehouse: Warehouse,
@@ -193,7 +179,7 @@ def backfill(
     days = _days(start, end)
     batches = extract_works(works, subjects, start, end)
     listed = [(slug_text(s), d) for d in days for s in subjects]
-    return load_batches(batches, warehouse, landing_root, listed, subjects, strict, named_staging=False, journal=journal)
+    return load_batches(batches, warehouse, landing_root, listed, subjects, strict, journal=journal)
 
 
 def resume_daily_load(
@@ -219,7 +205,7 @@ def resume_daily_load(
         return spark.createDataFrame([], LOAD_OUTPUT)
     days = sorted({d for _, d in todo})
     batches = extract_works(works, subjects, days[0], days[-1])
-    added = load_batches(batches, warehouse, landing_root, todo, subjects, strict=True, named_staging=len(todo) <= len(subjects))
+    added = load_batches(batches, warehouse, landing_root, todo, subjects, strict=True)
     record_success(spark, log, run_log, todo)
     return added
 
@@ -227,7 +213,7 @@ def resume_daily_load(
 def record_success(spark: SparkSession, log: DataFrame, run_log: str, batches: Sequence[tuple[str, str]]) -> None:
     """Append one successful ``load_articles`` run per batch to the run log."""
     first_id = max_key(log, "run_id")
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     rows = [
         (first_id + i + 1, "articles_daily", "load_articles", s, d, now, now, "success", 1, None)
         for i, (s, d) in enumerate(batches)
@@ -253,22 +239,11 @@ def strict_rerun_check(
     return spark.createDataFrame(rows, "table_name string, added_first bigint, added_second bigint")
 
 
-def merge_authors(staged: DataFrame, warehouse: Warehouse, null_safe: bool = False) -> DataFrame:
-    """Insert staged authors whose key the dimension lacks; append and return them with keys."""
-    author = warehouse.table("author")
-    fresh = insert_if_absent(staged, author, null_safe=null_safe)
-    keyed = with_new_keys(fresh, author, "author_id")
-    out = keyed.select(*AUTHOR_COLUMNS, "author_id")
-    warehouse.append("author", out)
-    return out
-
-
 __all__ = [
     "backfill",
     "daily_load",
     "load_batches",
     "load_records",
-    "merge_authors",
     "record_success",
     "resume_daily_load",
     "stage_batches",

@@ -6,17 +6,12 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scriptorium.functions.sqltext import WORK_SELECT, iso_date_sql, subjects_sql
-from scriptorium.operators.works import created_date, explode_subjects, filter_type, select_fields
+from scriptorium.operators.works import created_date, explode_subjects, filter_created, filter_type, select_fields
 from scriptorium.schemas import FIRST_DAY, LAST_DAY, SUBJECTS, WORK_FIELDS
 
 
-def _next_day(day: str | dt.date) -> str:
-    return (dt.date.fromisoformat(str(day)) + dt.timedelta(days=1)).isoformat()
-
-
 def extract_works(
     works: DataFrame,
     subjects: Sequence[str] = SUBJECTS,
@@ -28,19 +23,9 @@ def extract_works(
 
     A work whose journal title matches several subjects appears under each.
     Output: subject (slug), ds (creation day) and the 13 work fields.
-
-    Besides the exact parsed-date check, a plain text range on
-    ``created.date_time`` is added: it is implied by the exact check, and as a
-    simple comparison on a nested column it reaches the Parquet reader, which
-    can skip row groups outside the days requested.
     """
-    text = F.col("created").getField("date_time")
-    coarse = (text >= F.lit(str(start))) & (text < F.lit(_next_day(end)))
-    day = created_date()
-    selected = select_fields(filter_type(works, work_type)).where(coarse).where(
-        day.between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))
-    )
-    out = explode_subjects(selected.withColumn("ds", day), ["ds", *WORK_FIELDS], subjects)
+    selected = filter_created(select_fields(filter_type(works, work_type)), start, end)
+    out = explode_subjects(selected.withColumn("ds", created_date()), ["ds", *WORK_FIELDS], subjects)
     return out.select("subject", "ds", *WORK_FIELDS)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from scriptorium.operators.articles import project_articles
 from scriptorium.operators.authors import staged_authors
 from scriptorium.operators.joins import maybe_broadcast
-from scriptorium.plans.load import load_additions, split_additions
+from scriptorium.plans import journal as journals
+from scriptorium.plans.load import load_additions
 from scriptorium.schemas import LOAD_OUTPUT, WORK_FIELDS
 from scriptorium.session import materialize, path_exists
 from scriptorium.sources.landed import OK, explode_records, parse_bodies
@@ -31,13 +32,13 @@ def load_micro_batch(files: DataFrame, warehouse: Warehouse, quarantine: str, re
 
     The micro-batch's report (its added rows, with keys) is written before any
     table is touched and is the record of what the micro-batch loads. A retry
-    of the same micro-batch reuses that report, and each append skips rows
-    whose key the table already holds, so a retry after a failure at any point
-    ends in the same tables and the same report.
+    of the same micro-batch reuses that report, and so does any other load that
+    comes first, so a failure at any point ends in the same tables and report.
     """
     spark = files.sparkSession
-    target = f"{report}/batch_id={batch_id}"
-    if not path_exists(spark, f"{target}/_SUCCESS"):
+    target, name = f"{report}/batch_id={batch_id}", f"micro-batch {batch_id}"
+    journals.finish(warehouse)
+    if not journals.written(warehouse, target, name):
         # Each file's status is checkpointed on its own (small); filtering the
         # parse result directly would push the filter, and the parse, below
         # the spreading of the files. Bad files' bodies come from a join.
@@ -67,12 +68,8 @@ def load_micro_batch(files: DataFrame, warehouse: Warehouse, quarantine: str, re
             order=FILE_ORDER,
             strict=True,
         )
-        added.write.mode("overwrite").parquet(target)
-    authors, articles = split_additions(spark.read.parquet(target))
-    warehouse.append("author", authors.join(warehouse.table("author").select("author_id"), "author_id", "left_anti"))
-    warehouse.append(
-        "articles", articles.join(warehouse.table("articles").select("article_id"), "article_id", "left_anti")
-    )
+        journals.record(warehouse, target, name, added)
+        journals.finish(warehouse)
 
 
 def ingest_landed(
@@ -103,7 +100,6 @@ def ingest_landed(
     )
     query.awaitTermination()
     columns = [f.name for f in LOAD_OUTPUT.fields]
-    try:
-        return spark.read.parquet(report).select(*columns)
-    except Exception:
+    if not path_exists(spark, report):  # no file has landed yet
         return spark.createDataFrame([], LOAD_OUTPUT)
+    return spark.read.parquet(report).select(*columns)
