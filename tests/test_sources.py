@@ -130,3 +130,25 @@ def test_parse_keeps_unicode_and_extra_fields_out(spark, files):
     parsed = parse_bodies(files.where("path = 'e/1.json'")).first()
     assert [r["title"] for r in parsed["records"]] == [["Ä café"], None]
     assert "extra" not in parsed["records"][1].asDict()
+
+
+def test_status_of_odd_bodies(spark):
+    # Bodies made up for the test, each with the status that it must get.
+    bodies = {
+        '[{"doi":"a"}]': "ok",
+        '{"doi":"a"}\n\n{"doi":"b","extra":{"n":1}}': "ok",
+        '[{"doi":"a"}] xyz': "invalid_json",
+        '[{"doi":"a"}]\n[{"doi":"b"}]': "invalid_json",
+        '{"doi":"a"}]\n{"doi":"b"}': "invalid_json",
+        '{"doi":"a"\n"title":["b"]}': "invalid_json",
+        '{"doi":"a"},{"doi":"b"}': "invalid_json",
+        "[{'doi':'a'}]": "invalid_json",
+        '["{\\"doi\\":\\"a\\"}"]': "invalid_json",
+        '[{"doi":123}]': "bad_type",
+        '[{"publisher":{"a":1}}]': "bad_type",
+        '[{"title":[1]}]': "bad_type",
+        '[{"doi":"' + "x" * 3_000_000 + '"}]': "ok",
+    }
+    files = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "path string, body string")
+    got = {int(r["path"]): r["status"] for r in parse_bodies(files).select("path", "status").collect()}
+    assert [got[i] for i in range(len(bodies))] == list(bodies.values())
