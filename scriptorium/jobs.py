@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.dates import iso_date, staging_table_name
 from scriptorium.functions.text import first_field, join_text, slug
-from scriptorium.operators import audits, batches, checks, runs
+from scriptorium.operators import audits, batches, checks, reports, runs
 from scriptorium.operators.articles import dimension_keys, new_articles, project_articles, split_issn
 from scriptorium.operators.authors import (
     dedupe_authors,
@@ -230,11 +230,26 @@ def fact_append(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, "articles").select(
         "title", "doi", "uri", "date_created", "date_deposited", "date_indexed"
     )
-    keyed = assign_keys(rows, "article_id", ordering(("doi", "title", "uri")), start=max_key(warehouse.table("articles"), "article_id"))
+    keyed = assign_keys(rows, "article_id", start=max_key(warehouse.table("articles"), "article_id"))
     warehouse.append("articles", keyed)
     return warehouse.table("articles")
 
 
+# Reports -------------------------------------------------------------------
+
+
+def article_author_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The authors of every stored article, with their places and author keys."""
+    return reports.article_author_links(
+        read_table(spark, folder, "articles"), _works(spark, folder), read_table(spark, folder, "author")
+    )
+
+
+def publication_report(spark: SparkSession, folder: str, start: str = FIRST_DAY, end: str = LAST_DAY) -> DataFrame:
+    """Articles and authors per subject, publisher and month, with totals."""
+    return reports.publication_report(extract(_works(spark, folder), SUBJECTS, start, end))
+
+
 # Run log -------------------------------------------------------------------
 
 
@@ -332,15 +347,14 @@ def first_staged_run(staging: DataFrame) -> DataFrame:
 
 
 def staging_overwrite(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the staging table of the first staged run with its authors (twice); read it back."""
+    """Replace the staging table of the first staged run with its authors; read it back."""
     staging = read_table(spark, folder, "author_staging")
     first = first_staged_run(staging)
     name = first.first()["staging_table"]
     rows = staging.join(F.broadcast(first.drop("staging_table")), ["run_ts", "subject"], "left_semi")
     warehouse = Warehouse(spark, run_dir(spark, "staging"), database=f"stage_{_suffix()}")
     warehouse.create_database()
-    for _ in range(2):
-        warehouse.write_staging(rows, name)
+    warehouse.write_staging(rows, name)
     return warehouse.read_staging(name)
 
 

@@ -58,11 +58,11 @@ def anti_join(
     match set. Otherwise both sides are shuffled on the keys.
     """
     keys = list(keys)
-    incoming_keys = incoming.select(*keys).dropDuplicates()
-    small, ok = maybe_broadcast(incoming_keys, limit)
-    if ok:
+    incoming_keys = incoming.select(*keys)
+    # Measured with repeats: still an upper bound, and it needs no shuffle.
+    if payload_bytes(incoming_keys) <= limit:
         ex = existing.select(*keys).alias("ex")
-        sm = small.alias("sm")
+        sm = F.broadcast(incoming_keys.dropDuplicates()).alias("sm")
         cond = key_condition(ex, sm, keys, null_safe)
         # Each match equals one distinct incoming key, so the measured bound holds for it too.
         right = F.broadcast(ex.join(sm, cond, "left_semi").dropDuplicates())

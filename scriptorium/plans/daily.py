@@ -9,6 +9,7 @@ appends, batches in (day, subject) order.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from scriptorium.functions.text import slug_text
 from scriptorium.operators.articles import project_articles
 from scriptorium.operators.authors import staged_authors
 from scriptorium.operators.keys import max_key
-from scriptorium.operators.runs import failed_batches
+from scriptorium.operators.runs import batch_grid, failed_batches
 from scriptorium.plans import journal as journals
 from scriptorium.plans.extract import extract_works
 from scriptorium.plans.load import (
@@ -118,13 +119,13 @@ def load_records(
     batches = ",".join(f"{s}/{d}" for s, d in listed)
     if journal and journals.written(warehouse, journal, batches):
         return warehouse.spark.read.parquet(journal)
+    # Authors and candidate articles come from one parse of the landed JSON: the
+    # author column and the six article columns are checkpointed for both loads.
+    records = materialize(project_articles(records, keep=("subject", "ds", "author")))
     records = records.withColumn("_subject_rank", subject_rank(subjects))
-    staged = stage_batches(records, warehouse, listed).withColumn("_subject_rank", subject_rank(subjects))
-    # The candidates feed the DOI check, the size check, the broadcast and the
-    # anti join: checkpoint the six projected columns once instead of reading
-    # and parsing the landed JSON for each.
-    candidates = materialize(project_articles(records, keep=("subject", "ds", "_subject_rank")))
+    candidates = records.drop("author")
     require_doi(candidates)
+    staged = stage_batches(records, warehouse, listed).withColumn("_subject_rank", subject_rank(subjects))
     added = load_additions(
         staged,
         candidates,
@@ -182,6 +183,44 @@ def backfill(
     return load_batches(batches, warehouse, landing_root, listed, subjects, strict, journal=journal)
 
 
+def load_audit(
+    works: DataFrame,
+    warehouse: Warehouse,
+    landing_root: str,
+    start: str | dt.date,
+    end: str | dt.date,
+    subjects: Sequence[str] = SUBJECTS,
+) -> DataFrame:
+    """Load every day of [start, end] and count what each run saw, staged and added.
+
+    One row per subject and day, zeros included: ds, subject, n_candidates,
+    n_staged, n_authors_added, n_articles_added. The additions come from the load
+    report, which stays under the warehouse's ``reports/``. Raises when they differ
+    from the rows that the tables gained.
+    """
+    spark = works.sparkSession
+    warehouse.create()
+    journals.finish(warehouse)  # rows of interrupted loads belong to those loads
+    before = {t: warehouse.table(t).count() for t in ("author", "articles")}
+    report = backfill(works, warehouse, landing_root, start, end, subjects, journal=f"{warehouse.root}/reports/{uuid.uuid4().hex}")
+    reported = {r["table_name"]: r["count"] for r in report.groupBy("table_name").count().collect()}
+    for table, n in before.items():
+        gained = warehouse.table(table).count() - n
+        if gained != reported.get(table, 0):
+            raise RuntimeError(f"{table} gained {gained} rows, but the load reports {reported.get(table, 0)}")
+    seen = {
+        "n_candidates": read_landing(spark, landing_root).select("subject", "ds"),
+        "n_staged": spark.read.schema(STAGED_SCHEMA).parquet(f"{warehouse.root}/staging/authors_by_batch").select("subject", "ds"),
+        "n_authors_added": report.where("table_name = 'author'").select("subject", "ds"),
+        "n_articles_added": report.where("table_name = 'articles'").select("subject", "ds"),
+    }
+    counted = batch_grid(spark, start, end, subjects).select("ds", "subject")
+    for name, rows in seen.items():
+        counts = rows.groupBy("subject", "ds").agg(F.count("*").alias(name))
+        counted = counted.join(counts, ["ds", "subject"], "left")
+    return counted.na.fill(0, list(seen))
+
+
 def resume_daily_load(
     works: DataFrame,
     warehouse: Warehouse,
@@ -242,6 +281,7 @@ def strict_rerun_check(
 __all__ = [
     "backfill",
     "daily_load",
+    "load_audit",
     "load_batches",
     "load_records",
     "record_success",

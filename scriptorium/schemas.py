@@ -62,6 +62,18 @@ WORK = T.StructType(
 
 WORK_FIELDS = tuple(f.name for f in WORK.fields)
 
+SOURCE_NAMES = {
+    "DOI": "doi",
+    "ISSN": "issn",
+    "issn-type": "issn_type",
+    "URL": "url",
+    "container-title": "container_title",
+    "date-parts": "date_parts",
+    "date-time": "date_time",
+    "ORCID": "orcid",
+}
+"""Field names as the source writes them, at any depth, and the declared names they stand for."""
+
 CORRUPT = "_corrupt_record"
 """Column the JSON parser fills with the raw text of a record it cannot type."""
 

@@ -7,7 +7,7 @@ keys are open, estimates and stream state are checked by properties instead.
 from __future__ import annotations
 
 from scriptorium import jobs
-from scriptorium.operators import articles, audits, authors, checks, keys, runs, works
+from scriptorium.operators import articles, audits, authors, checks, keys, reports, runs, works
 from scriptorium.plans import extract
 
 
@@ -55,4 +55,6 @@ def oracle_queries() -> dict[str, str]:
         "dimension_name_variants": audits.DIMENSION_NAME_VARIANTS_SQL,
         "stale_batches": runs.STALE_BATCHES_SQL,
         "orcid_variants": audits.ORCID_VARIANTS_SQL,
+        "article_author_links": reports.ARTICLE_AUTHORS_SQL,
+        "publication_report": reports.PUBLICATION_COUNTS_SQL,
     }

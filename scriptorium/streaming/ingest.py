@@ -39,21 +39,14 @@ def load_micro_batch(files: DataFrame, warehouse: Warehouse, quarantine: str, re
     target, name = f"{report}/batch_id={batch_id}", f"micro-batch {batch_id}"
     journals.finish(warehouse)
     if not journals.written(warehouse, target, name):
-        # Each file's status is checkpointed on its own (small); filtering the
-        # parse result directly would push the filter, and the parse, below
-        # the spreading of the files. Bad files' bodies come from a join.
-        status = materialize(parse_bodies(files).select("path", "status"))
-        bad, _ = maybe_broadcast(status.where(F.col("status") != OK).select("path", F.col("status").alias("reason")))
+        # One parse gives each file's status and typed records (not its body);
+        # the bodies of bad files come from a join.
+        parsed = materialize(parse_bodies(files).select(*BATCH, "status", "records"))
+        bad, _ = maybe_broadcast(parsed.where(F.col("status") != OK).select("path", F.col("status").alias("reason")))
         files.select(*BATCH, "body").join(bad, "path").write.mode("overwrite").parquet(
             f"{quarantine}/files/batch_id={batch_id}"
         )
-        # Only the typed records are checkpointed (not the raw bodies): they
-        # feed the quarantine, the staged authors and the candidate articles.
-        records = materialize(
-            explode_records(parse_bodies(files), BATCH).select(
-                *BATCH, *[F.col("r").getField(f).alias(f) for f in WORK_FIELDS]
-            )
-        )
+        records = explode_records(parsed, BATCH).select(*BATCH, *[F.col("r").getField(f).alias(f) for f in WORK_FIELDS])
         records.where(F.col("doi").isNull()).select(*BATCH).withColumn("reason", F.lit("missing_doi")).write.mode(
             "overwrite"
         ).parquet(f"{quarantine}/records/batch_id={batch_id}")
