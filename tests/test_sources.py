@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scriptorium.plans.extract import extract_works
 from scriptorium.session import run_dir
 from scriptorium.sources import jdbc
-from scriptorium.sources.landed import parse_bodies, read_landed_files, scan_with_corrupt, validate_files
+from scriptorium.sources.landed import import_records, parse_bodies, read_landed_files, scan_with_corrupt, validate_files
 from scriptorium.sources.landing import land_works, read_batch, read_landing
 from scriptorium.sources.warehouse import Warehouse, staging_name
 from scriptorium.tables import read_table
@@ -152,3 +152,19 @@ def test_status_of_odd_bodies(spark):
     files = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "path string, body string")
     got = {int(r["path"]): r["status"] for r in parse_bodies(files).select("path", "status").collect()}
     assert [got[i] for i in range(len(bodies))] == list(bodies.values())
+
+
+def test_source_field_names_read_like_the_declared_ones(spark):
+    # Made-up records: one twice, under the source's names and under the declared ones.
+    source = '{"DOI":"a","ISSN":["1"],"issn-type":[{"type":"print","value":"1"}],"URL":"u","container-title":["T, \\"DOI\\": x"],' \
+             '"created":{"date-parts":[[2021,1,2]],"date-time":"2021-01-02"},"author":[{"ORCID":"o","given":"G"},null],"reference":[{"DOI":"b"}]}'
+    own = '{"doi":"a","issn":["1"],"issn_type":[{"type":"print","value":"1"}],"url":"u","container_title":["T, \\"DOI\\": x"],' \
+          '"created":{"date_parts":[[2021,1,2]],"date_time":"2021-01-02"},"author":[{"orcid":"o","given":"G"},null],"reference":[{"doi":"b"}]}'
+    files = spark.createDataFrame([("p", f"[{source}]"), ("q", own)], "path string, body string")
+    first, second = import_records(files).collect()
+    assert first == second
+    assert (first["doi"], first["container_title"], first["author"][0]["orcid"]) == ("a", ['T, "DOI": x'], "o")
+    wrong = spark.createDataFrame([("p", '[{"DOI":1}]'), ("q", '[{"container-title":"t"}]')], "path string, body string")
+    assert {r["status"] for r in parse_bodies(wrong).collect()} == {"bad_type"}
+    with pytest.raises(Exception, match="no work records in p"):
+        import_records(wrong.where("path = 'p'")).collect()
