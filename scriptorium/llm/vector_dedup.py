@@ -1,10 +1,9 @@
-"""Near-duplicate embeddings, found by searching robustly pruned graphs.
+"""Near-duplicate embeddings: all pairs of vectors with a high cosine, and their groups.
 
-Vectors are dealt to overlapping shards around pivots. Each shard builds a flat
-graph with robust pruning; the adjacency lists that a vector gets from its
-shards are united. Every vector then searches the shards around it: greedily
-from the shard's medoid, and from there on through all neighbours in range.
-Cosines are verified in double precision.
+Vectors are dealt to shards, each to its nearest pivot. A vector is compared with
+every shard that can hold a link of it by the distances of the pivots, so no link is
+missed. Vectors close around a pivot all link with each other and are counted
+without comparing them. Cosines near the limit are verified in double precision.
 """
 
 from __future__ import annotations
@@ -16,107 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptorium.llm.components import components
-from scriptorium.llm.vectors import choose_pivots, matrix, usable_vectors
+from scriptorium.llm.vectors import choose_pivots, matrix, squared_distances, usable_vectors
 from scriptorium.session import materialize, spread
 from scriptorium.tables import read_table
 
-#: Vectors for each pivot; shards that a vector belongs to; shards that it searches.
-PER_SHARD, OVERLAP, SEARCHED = 800, 2, 4
+#: Vectors for each pivot, on average.
+PER_SHARD = 800
 
-#: Graph nodes and searching vectors of one group at most, on average; larger shards are split.
+#: Vectors of a shard and searching vectors that meet in one group, on average; larger shards are split.
 NODES, SEARCHERS = 2_000, 2_000
 
-#: Neighbours kept by pruning, its slack, and candidates kept by the greedy search.
-DEGREE, ALPHA, BEAM = 20, 1.2, 24
-
-
-def build_graph(vectors: np.ndarray, seed: int = 5) -> np.ndarray:
-    """Adjacency lists (padded with -1) of unit vectors, by robust pruning of near and random candidates."""
-    n = len(vectors)
-    cosines = vectors @ vectors.T
-    np.fill_diagonal(cosines, -np.inf)
-    near = min(40, n - 1)
-    found = np.argpartition(cosines, -near, axis=1)[:, -near:] if near else np.zeros((n, 0), int)
-    random = np.random.default_rng(seed).integers(0, n, (n, 24))
-    candidates = np.concatenate([found, random], 1)
-    apart = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(cosines, candidates, 1), 0))
-    apart[~np.isfinite(apart)] = np.inf  # the vector itself
-    alive, rows = np.isfinite(apart), np.arange(n)
-    out = np.full((n, DEGREE), -1)
-    for k in range(DEGREE):
-        best = np.where(alive, apart, np.inf).argmin(1)
-        some = alive[rows, best]
-        chosen = candidates[rows, best]
-        out[some, k] = chosen[some]
-        between = np.sqrt(np.maximum(2 - 2 * np.minimum(cosines[chosen[:, None], candidates], 1), 0))
-        alive &= ~(ALPHA * between <= apart) & (candidates != chosen[:, None]) & some[:, None]
-    return out
-
-
-def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, node) pairs with a cosine of ``least`` or more that a search of the graph reaches."""
-    n, q = len(vectors), len(queries)
-    centre = vectors.sum(0)
-    medoid = int(np.argmax(vectors @ centre))
-    seen = np.zeros((q, n), dtype=bool)
-    seen[:, medoid] = True
-    nodes = np.full((q, BEAM), medoid)
-    scores = np.full((q, BEAM), -np.inf)
-    scores[:, 0] = queries @ vectors[medoid]
-    done = np.zeros((q, BEAM), dtype=bool)
-    hits = [np.flatnonzero(scores[:, 0] >= least) * n + medoid]
-    active = np.arange(q)
-    while len(active):  # greedy: expand each query's best node until its whole beam is expanded
-        open_scores = np.where(done[active], -np.inf, scores[active])
-        best = open_scores.argmax(1)
-        going = np.isfinite(open_scores[np.arange(len(active)), best])
-        active, best = active[going], best[going]
-        if not len(active):
-            break
-        done[active, best] = True
-        ahead = graph[nodes[active, best]]
-        fresh = (ahead >= 0) & ~seen[active[:, None], ahead]
-        seen[active[:, None], np.where(fresh, ahead, medoid)] = True
-        score = np.where(fresh, np.einsum("qrd,qd->qr", vectors[ahead], queries[active]), -np.inf)
-        at, column = np.nonzero(score >= least)
-        hits.append(active[at] * n + ahead[at, column])
-        all_scores = np.concatenate([scores[active], score], 1)
-        top = np.argpartition(all_scores, -BEAM, axis=1)[:, -BEAM:]
-        scores[active] = np.take_along_axis(all_scores, top, 1)
-        nodes[active] = np.take_along_axis(np.concatenate([nodes[active], ahead], 1), top, 1)
-        done[active] = np.take_along_axis(np.concatenate([done[active], np.zeros_like(fresh)], 1), top, 1)
-    frontier = np.unique(np.concatenate(hits))
-    found = [frontier]
-    while len(frontier):  # range: follow every node in range, however many there are
-        new = []
-        for a in range(0, len(frontier), 50_000):
-            part = frontier[a : a + 50_000]
-            ahead = graph[part % n]
-            pairs = np.unique(((part // n)[:, None] * n + ahead)[ahead >= 0])
-            pairs = pairs[~seen[pairs // n, pairs % n]]
-            seen[pairs // n, pairs % n] = True
-            for b in range(0, len(pairs), 50_000):
-                some = pairs[b : b + 50_000]
-                new.append(some[np.einsum("pd,pd->p", vectors[some % n], queries[some // n]) >= least])
-        frontier = np.concatenate(new) if new else np.zeros(0, np.int64)
-        found.append(frontier)
-    pairs = np.concatenate(found)
-    return pairs // n, pairs % n
-
-
-def _smallest_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All ids in the pairs, and the smallest id that each is connected with."""
-    ids, places = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = places[: len(a)], places[len(a) :]
-    label = np.arange(len(ids))
-    while True:
-        before = label.copy()
-        low = np.minimum(label[a], label[b])
-        np.minimum.at(label, a, low)
-        np.minimum.at(label, b, low)
-        label = label[label]
-        if (label == before).all():
-            return ids, ids[label]
+#: Large tables have larger shards and groups, as each vector is sent to many: up to so many bytes of vectors.
+GROUP_BYTES = 1 << 24
 
 
 def link_vectors(table: DataFrame, least: float = 0.95) -> DataFrame:
@@ -129,35 +39,38 @@ def link_vectors(table: DataFrame, least: float = 0.95) -> DataFrame:
     spark = table.sparkSession
     usable = materialize(usable_vectors(table))
     different = materialize(usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    n = different.count()
-    pivots = spark.sparkContext.broadcast(_unit(choose_pivots(usable, -(-n // PER_SHARD))) if n else np.zeros((0, 1)))
+    n, width = different.agg(F.count("*"), F.max(F.length("vector"))).first()
+    larger = min(n // 8, GROUP_BYTES // width) if n else 0
+    pivots = spark.sparkContext.broadcast(_unit(choose_pivots(different.withColumnRenamed("id", "vec_id"), -(-n // max(PER_SHARD, larger)))) if n else np.zeros((0, 1)))
 
     def route(batches):
         for batch in batches:
             if len(batch):
-                near = np.argsort(-(_unit(matrix(batch["vector"])) @ pivots.value.T), axis=1, kind="stable")[:, :SEARCHED]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(near.astype(np.int32)), pa.list_(pa.int32()))], names=["vector", "id", "copies", "near"])
-
-    routed = materialize(different.mapInArrow(route, "vector binary, id long, copies long, near array<int>"))
-    members = routed.select("id", "vector", "copies", F.posexplode(F.slice("near", 1, OVERLAP)).alias("place", "shard"))
-    searchers = routed.select("id", "vector", "copies", F.explode("near").alias("shard"))
+                home, core, visits = _route(_unit(matrix(batch["vector"])), pivots.value, least)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(home.astype(np.int32)), pa.array(core), pa.array([np.flatnonzero(v).astype(np.int32) for v in visits], pa.list_(pa.int32()))],
+                    names=["vector", "id", "copies", "home", "core", "visits"],
+                )
+
+    routed = materialize(different.mapInArrow(route, "vector binary, id long, copies long, home int, core boolean, visits array<int>"))
+    members = routed.withColumn("shard", F.col("home"))
+    searchers = routed.withColumn("shard", F.explode("visits"))
     # One row for each shard.
-    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / NODES).cast("int").alias("parts"))
-    sets = searchers.groupBy("shard").agg(F.ceil(F.count("*") / SEARCHERS).cast("int").alias("sets"))
+    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / max(NODES, larger)).cast("int").alias("parts"))
+    sets = searchers.groupBy("shard").agg(F.ceil(F.count("*") / max(SEARCHERS, larger)).cast("int").alias("sets"))
     split = F.broadcast(materialize(sizes.join(sets, "shard")))
-    members = members.join(split, "shard").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    built = members.select("shard", "part", "id", "vector").groupBy("shard", "part").applyInPandas(_build, "id long, ahead array<long>")
-    united = built.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("ahead"))).alias("ahead"))  # OVERLAP lists at most
-
+    part, which = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.pmod(F.xxhash64("id"), F.col("sets")).cast("int")
     every = lambda c: F.explode(F.sequence(F.lit(0), F.col(c) - 1))
-    columns = ["shard", "part", "which", "id", "vector", "copies", "home", "ahead"]
-    nodes = members.join(united, "id").withColumn("which", every("sets")).withColumn("home", F.col("place") == 0)
-    asking = searchers.join(split, "shard").withColumn("part", every("parts")).withColumn("which", F.pmod(F.xxhash64("id"), "sets").cast("int"))
-    asking = asking.withColumn("home", F.lit(None).cast("boolean")).withColumn("ahead", F.lit(None).cast("array<long>"))
-    found = materialize(
+    columns = ["shard", "part", "which", "asks", "id", "vector", "copies", "home", "core"]
+    nodes = members.join(split, "shard").withColumn("part", part).withColumn("which", every("sets")).withColumn("asks", F.lit(False))
+    asking = searchers.join(split, "shard").withColumn("which", which).withColumn("part", every("parts")).withColumn("asks", F.lit(True))
+    compared = (
         nodes.select(*columns).union(asking.select(*columns)).groupBy("shard", "part", "which")
-        .applyInPandas(lambda rows: _search(rows, least), "id long, links long, linked long")
+        .applyInPandas(lambda rows: _compare(rows, least), "id long, links long, linked long")
     )
+    cores = routed.where("core").groupBy("home").agg(F.sum("copies").alias("all"), F.min("id").alias("linked"))  # one row for each shard
+    close = routed.where("core").join(F.broadcast(cores), "home").select("id", (F.col("all") - F.col("copies")).alias("links"), "linked")
+    found = materialize(compared.union(close))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("linked").alias("b")))
     per_vector = different.join(links, "id", "left").join(groups, "id", "left").select("vector", "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
@@ -172,36 +85,69 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
-def _build(rows: pd.DataFrame) -> pd.DataFrame:
-    ids = rows["id"].to_numpy()
-    graph = build_graph(_unit(matrix(rows["vector"])).astype(np.float32))
-    return pd.DataFrame({"id": ids, "ahead": [ids[g[g >= 0]] for g in graph]})
+def _route(vectors: np.ndarray, pivots: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nearest pivot of each unit vector, whether it is in the core around it, and the shards to compare it with.
 
-
-def _search(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links of each searching vector with vectors at home here; ``linked`` connects all ends of links."""
-    asks = rows["home"].isna().to_numpy()
+    Linked vectors u and v are at most r = sqrt(2 - 2 least) apart. If v is nearest to
+    pivot q, then v (p - q) <= 0 and so u (p - q) <= r |p - q| for every pivot p. Shards
+    where this fails for u's own pivot p hold no link of u. Of two shards, the vectors of
+    the first visit the second. A core reaches half the angle of a link, so all in it are linked.
+    """
+    cosines, rows = vectors @ pivots.T, np.arange(len(vectors))
+    home = cosines.argmax(1)
+    best = cosines[rows, home]
+    core = best >= np.sqrt((1 + least) / 2) + 1e-9
+    apart = np.sqrt(squared_distances(pivots, pivots) * (2 - 2 * least))
+    visits = (best[:, None] - cosines <= apart[home] + 1e-7) & (np.arange(len(pivots)) > home[:, None])
+    visits[rows, home] = ~core
+    return home, core, visits
+
+
+def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label``, the smallest place that each place is connected with, after adding links between ``a`` and ``b``."""
+    while True:
+        a, b = label[a], label[b]
+        new = a != b
+        a, b = a[new], b[new]
+        if not len(a):
+            return label
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label[label] != label).any():
+            label = label[label]
+
+
+def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links between searching vectors and vectors at home here; ``linked`` connects all ends of links."""
+    asks = rows["asks"].to_numpy(dtype=bool)
     nodes, asking = rows[~asks], rows[asks]
     if not len(nodes) or not len(asking):
         return pd.DataFrame({"id": [], "links": [], "linked": []})
-    ids, seekers = nodes["id"].to_numpy(), asking["id"].to_numpy()
-    order = np.argsort(ids)
-    lists = nodes["ahead"].tolist()
-    ahead = np.concatenate(lists).astype(np.int64)
-    at = order[np.minimum(np.searchsorted(ids[order], ahead), len(ids) - 1)]
-    graph = np.full((len(ids), max(1, max(map(len, lists)))), -1)
-    row = np.repeat(np.arange(len(ids)), [len(x) for x in lists])
-    column = np.arange(len(row)) - np.repeat(np.cumsum([0, *map(len, lists)])[:-1], [len(x) for x in lists])
-    graph[row, column] = np.where(ids[at] == ahead, at, -1)  # neighbours in other shards are left to those
+    ids, places = np.unique(rows["id"].to_numpy(), return_inverse=True)
+    here, there = places[~asks], places[asks]
     exact, questions = _unit(matrix(nodes["vector"])), _unit(matrix(asking["vector"]))
-    q, v = range_search(exact.astype(np.float32), graph, questions.astype(np.float32), least - 1e-5)
-    sure = np.concatenate([np.einsum("pd,pd->p", questions[q[a : a + 50_000]], exact[v[a : a + 50_000]]) >= least for a in range(0, len(q), 50_000)] or [np.zeros(0, bool)])
-    sure &= seekers[q] != ids[v]
-    q, v = q[sure], v[sure]
-    home, copies = nodes["home"].to_numpy(dtype=bool)[v], nodes["copies"].to_numpy()[v]
-    counts = np.bincount(q[home], copies[home], minlength=len(seekers)).astype(np.int64)
-    ends, smallest = _smallest_linked(seekers[q], ids[v])
-    return pd.concat([pd.DataFrame({"id": seekers, "links": counts, "linked": seekers})[counts > 0], pd.DataFrame({"id": ends, "links": 0, "linked": smallest})])
+    quick = exact.astype(np.float32).T
+    slack = 1.2e-7 * (exact.shape[1] + 2)  # bounds the error of single precision
+    # Vectors at home here that are not in the core search their own shard too, and count their links then.
+    visiting, core = (asking["home"] != asking["shard"]).to_numpy(), nodes["core"].to_numpy(dtype=bool)
+    copies, more = nodes["copies"].to_numpy(), asking["copies"].to_numpy()
+    links, label = np.zeros(len(ids)), np.arange(len(ids))
+    step = max(1, 2_000_000 // len(nodes))
+    for a in range(0, len(asking), step):
+        cosines = (questions[a : a + step].astype(np.float32) @ quick).ravel()
+        near = np.flatnonzero(cosines >= least - slack)
+        q, v = near // len(nodes) + a, near % len(nodes)
+        sure = cosines[near] >= least + slack
+        unsure = np.flatnonzero(~sure)
+        for some in np.array_split(unsure, len(unsure) // 50_000 + 1):
+            sure[some] = np.einsum("pd,pd->p", questions[q[some]], exact[v[some]]) >= least
+        sure &= there[q] != here[v]
+        q, v = q[sure], v[sure]
+        links += np.bincount(there[q], copies[v], minlength=len(ids))
+        back = visiting[q] | core[v]
+        links += np.bincount(here[v[back]], more[q[back]], minlength=len(ids))
+        label = _merge(label, there[q], here[v])
+    some = (links > 0) | (label != np.arange(len(ids)))
+    return pd.DataFrame({"id": ids, "links": links.astype(np.int64), "linked": ids[label]})[some]
 
 
 def linked_embeddings(spark: SparkSession, tables: str) -> DataFrame:

@@ -50,6 +50,18 @@ def test_dense_groups_and_odd_vectors(spark, monkeypatch):
     assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in got if r.vec_id > 9000} == {(i, 0, i, True) for i in range(9001, 9005)}
 
 
+def test_every_link_of_a_large_dense_group(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "PER_SHARD", 100)
+    rng = np.random.default_rng(4)
+    group = rng.standard_normal(64) + 0.15 * rng.standard_normal((2000, 64))
+    pairs = np.repeat(rng.standard_normal((500, 64)), 2, axis=0) + 0.22 * rng.standard_normal((1000, 64))
+    vectors = np.concatenate([group, pairs])
+    ids = rng.permutation(len(vectors)).astype(np.int64)
+    table = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors)], "vec_id long, embedding array<double>")
+    links, label = brute(ids, vectors)
+    assert {(r.vec_id, r.n_links, r.component_id) for r in vector_dedup.link_vectors(table).collect()} == set(zip(ids.tolist(), links.tolist(), label.tolist()))
+
+
 def test_empty_table(spark):
     assert vector_dedup.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
