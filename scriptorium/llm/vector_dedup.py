@@ -41,7 +41,7 @@ def link_vectors(table: DataFrame, least: float = 0.95) -> DataFrame:
     different = materialize(usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     n, width = different.agg(F.count("*"), F.max(F.length("vector"))).first()
     larger = min(n // 8, GROUP_BYTES // width) if n else 0
-    pivots = spark.sparkContext.broadcast(_unit(choose_pivots(different.withColumnRenamed("id", "vec_id"), -(-n // max(PER_SHARD, larger)))) if n else np.zeros((0, 1)))
+    pivots = spark.sparkContext.broadcast(_unit(choose_pivots(different, -(-n // max(PER_SHARD, larger)))) if n else np.zeros((0, 1)))
 
     def route(batches):
         for batch in batches:

@@ -36,10 +36,28 @@ def matrix(column) -> np.ndarray:
 
 
 def choose_pivots(vectors: DataFrame, n: int) -> np.ndarray:
-    """At most ``n`` different vectors, spread evenly over a random order of the ids."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * min(n, MOST_PIVOTS)).toArrow()
-    different = list(dict.fromkeys(sample["vector"].to_pylist()))
-    return matrix(different[: min(n, MOST_PIVOTS)])
+    """At most ``n`` different vectors: a random sample, thinned where it is dense.
+
+    Vectors are taken in random order if they are at least half as far from those taken
+    before as the farthest one is. When none is left, the farthest distance is measured anew.
+    So a group of near copies gives few pivots as long as the sample holds others.
+    """
+    n = min(n, MOST_PIVOTS)
+    different = vectors.select("vector").distinct()
+    sample = matrix(different.orderBy(F.xxhash64("vector"), "vector").limit(4 * n).toArrow()["vector"])
+    if not len(sample):
+        return sample
+    squares = lambda i: ((sample - sample[i]) ** 2).sum(1)
+    chosen, apart = [0], squares(0)
+    least = apart.max() / 4
+    while len(chosen) < n and apart.max() > 0:
+        far = np.flatnonzero(apart > least)
+        if len(far):
+            chosen.append(far[0])
+            apart = np.minimum(apart, squares(far[0]))
+        else:
+            least = apart.max() / 4
+    return sample[chosen]
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from scriptorium.llm import nearest
-from scriptorium.llm.vectors import usable_vectors
+from scriptorium.llm.vectors import choose_pivots, usable_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -35,6 +35,24 @@ def test_recall(spark, data_dir, monkeypatch, split):
     assert right / 10 / len(got) >= 0.9
 
 
+def test_recall_beside_many_near_copies(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((9000, 64))
+    hot = np.arange(len(vectors)) % 3 > 0
+    vectors[hot] = vectors[1] + 0.2 * rng.standard_normal((hot.sum(), 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids = np.arange(len(vectors))
+    table = usable_vectors(spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, score string"))
+    assert (choose_pivots(table, nearest.PIVOTS) @ vectors[1] > 0.8).sum() <= 8
+    rows = nearest.search(table, table.where("vec_id % 100 = 0")).collect()
+    for near_copies in (True, False):
+        queries = [i for i in range(0, len(vectors), 100) if hot[i] == near_copies]
+        want = {(q, v) for q in queries for v, _ in brute(ids, vectors, q)}
+        recall = len(want & {(r.query_id, r.vec_id) for r in rows}) / len(want)
+        print("recall", near_copies, recall)
+        assert recall >= 0.9
+
+
 def test_odd_vectors(spark):
     same = [(i, [1.0, 2.0], "") for i in range(300, 0, -1)]
     odd = [(500, None, ""), (600, [0.0, 0.0], ""), (700, [float("nan"), 1.0], ""), (800, [None, 1.0], ""), (900, [float("inf"), 1.0], None), (None, [1.0, 1.0], "")]
