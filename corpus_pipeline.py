@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptorium.llm import minhash, packing, passages, quality, toxicity
-from scriptorium.session import run_dir, spread
+from scriptorium.session import materialize, run_dir, spread
 from scriptorium.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose worst window has a toxicity score below 0.3. Empty texts are scored like others."""
+    """Documents whose worst window has a toxicity score below 0.3. Empty texts are scored like others.
+
+    Without any label to learn from, all documents stay.
+    """
     docs = spread(docs)
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
     return toxicity.score(docs, model).where("score < 0.3").select(*docs.columns)
@@ -34,13 +37,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest doc_id.
 
-    Documents without words or without a doc_id stay. Of rows that share a doc_id, one stays.
+    Documents without words or without a doc_id stay. Rows that repeat both doc_id and text
+    count as one; different texts of one doc_id are documents of their own.
     """
-    docs = spread(docs)
+    docs = spread(docs).withColumn("place", F.col("doc_id"))
     if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        docs = docs.where("doc_id is null").unionByName(docs.dropDuplicates(["doc_id"]).where("doc_id is not null"))
-    copies = minhash.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+        different = docs.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).orderBy("doc_id", "text")
+        # Places tell the rows apart and keep the order of doc_id.
+        docs = materialize(docs.where("doc_id is null").unionByName(different.withColumn("place", F.monotonically_increasing_id())))
+    copies = minhash.near_duplicates(docs.select(F.col("place").alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("place"))
+    return docs.join(copies, "place", "left_anti").drop("place")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

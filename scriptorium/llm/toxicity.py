@@ -166,8 +166,13 @@ class Network:
 
     @classmethod
     def fit(cls, windows: np.ndarray, text: np.ndarray, labels: np.ndarray, seed: int = 11) -> Network:
-        """Learn from ``labels`` of the texts that the windows belong to; ``text`` is in ascending order."""
+        """Learn from ``labels`` of the texts that the windows belong to; ``text`` is in ascending order.
+
+        Without labels, the network scores every text as 0.
+        """
         net, rng = cls.new(seed), np.random.default_rng(seed)
+        if not len(labels):
+            net.w["out"][:], net.w["bias"][:] = 0, -100
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.w.items()}
         step, bounds = 0, np.searchsorted(text, np.arange(len(labels) + 1))
         for epoch in range(EPOCHS if len(labels) else 0):

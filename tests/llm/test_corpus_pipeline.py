@@ -31,3 +31,19 @@ def test_empty_table(spark, sf0001, tmp_path):
     for name in ("labels", "documents"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_different_texts_of_one_doc_id_stay(spark):
+    # Texts made up for the test.
+    same = " ".join(f"w{i}" for i in range(50))
+    texts = [(2, "one two three four five"), (2, "six seven eight nine ten"), (2, same), (1, same), (3, same), (2, "one two three four five"), (None, same)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([texts[0], texts[1], texts[3], texts[6]], key=str)
+
+
+def test_nothing_is_toxic_without_labels(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/labels.parquet").limit(0).write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == docs.count() > 0
