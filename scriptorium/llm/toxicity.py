@@ -27,8 +27,8 @@ WINDOW, STRIDE = 48, 32
 #: Hashed buckets of each input, the last of which is padding; embedding and hidden sizes.
 BUCKETS, EMBED, HIDDEN = 4097, 12, 8
 
-#: Labelled documents of each class, and windows of each of them, that the fit sees at most.
-PER_CLASS, WINDOWS_EACH = 2000, 512
+#: Labelled documents of each class that the fit sees at most.
+PER_CLASS = 2000
 
 EPOCHS, BATCH, RATE = 8, 256, 0.01
 
@@ -212,11 +212,11 @@ class Network:
 
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = PER_CLASS) -> bytes:
-    """A network for ``labels.toxic`` from a bounded sample of the usable labelled documents."""
+    """A network for ``labels.toxic`` from all windows of a bounded sample of the usable labelled documents."""
 
     def read(batches):
         for batch in batches:
-            cut = [cut_windows(batch["text"][i : i + 1])[0][:WINDOWS_EACH].tobytes() for i in range(len(batch))]
+            cut = [cut_windows(batch["text"][i : i + 1])[0].tobytes() for i in range(len(batch))]
             yield pa.RecordBatch.from_pydict({"label": batch["label"], "windows": pa.array(cut, pa.binary())})
 
     sample = sample_labelled(docs, labels, "toxic", usable, per_class).select("doc_id", "text", "label")

@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,3 +39,17 @@ def test_odd_rows(spark, module, label):
     assert len(got) == len(rows) and all(0 <= r.score <= 1 for r in got)
     assert module.score(docs.limit(0), model).count() == 0
     assert module.score(docs, module.fit(docs, labels.limit(0), F.col("doc_id").isNotNull())).count() == len(rows)
+
+
+def test_toxicity_fit_sees_the_end_of_long_texts(spark, monkeypatch):
+    seen = []
+
+    def fit(windows, text, labels):
+        seen.append(windows)
+        return toxicity.Network.new()
+
+    monkeypatch.setattr(toxicity.Network, "fit", fit)
+    text = "word " * 20_000 + "end"
+    toxicity.fit(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(1, 1)], "doc_id long, toxic int"), F.lit(True))
+    last = toxicity.cut_windows(pa.array(["end"]))[0][0, 0]
+    assert (seen[0] == last).all(2).any()
