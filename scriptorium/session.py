@@ -83,3 +83,9 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(s.getPath().toString() for s in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote under :func:`run_dir` and no longer reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
