@@ -38,10 +38,12 @@ def test_route_follows_the_ring(spark):
     routes = {r.place: r.route for r in sharding.ring(spark, 5).collect()}
     assert sorted(routes) == list(range(sharding.PLACES))
     for place in range(0, sharding.PLACES, 97):
-        seen = []
-        for step in range(sharding.PLACES):
-            seen += [{*held[(place + step) % sharding.PLACES]} - {s for g in seen for s in g}]
-        groups = [g for g in seen if g]
+        groups, seen, at = [], set(), place
+        while len(seen) < 5:
+            new = held[at % sharding.PLACES] - seen
+            groups += [new] if new else []
+            seen |= new
+            at += 1
         got = iter(routes[place])
         assert [{next(got) for _ in g} for g in groups] == groups
 
