@@ -50,18 +50,18 @@ def failed_batches(
 ) -> DataFrame:
     """Daily batches with no successful ``load_articles`` run, with the last task and state seen.
 
-    A run belongs to a batch when its subject matches and its logical date text
-    equals the day written as yyyy-MM-dd.
+    A run belongs to a batch when its subject matches and its logical date, read as
+    year-month-day with or without zero padding, is that day. Text that is no such
+    date belongs to no batch.
     """
     spark = log.sparkSession
     daily = log.where((F.col("flow") == DAILY) & F.col("subject").isNotNull())
     done = (F.col("task") == "load_articles") & (F.col("state") == "success")
-    per_batch = daily.groupBy("subject", "logical_date").agg(
+    per_batch = daily.groupBy("subject", F.try_to_date("logical_date", "yyyy-M-d").alias("ds")).agg(
         F.max(done.cast("int")).alias("_done"),
         F.max_by(F.struct("task", "state"), F.struct("started_at", "run_id")).alias("_last"),
     )
-    grid = batch_grid(spark, start, end, subjects).withColumn("logical_date", F.date_format("ds", "yyyy-MM-dd"))
-    joined = grid.join(per_batch, ["subject", "logical_date"], "left")
+    joined = batch_grid(spark, start, end, subjects).join(per_batch, ["subject", "ds"], "left")
     return joined.where(F.coalesce(F.col("_done"), F.lit(0)) == 0).select(
         "subject",
         "ds",
@@ -124,16 +124,19 @@ FROM (VALUES ('economics'), ('information_technology'), ('philosophy')) s(subjec
      range(TIMESTAMP '2021-11-17', TIMESTAMP '2022-02-09', INTERVAL 1 DAY) t(d)"""
 
 FAILED_BATCHES_SQL = f"""WITH grid AS ({_GRID_SQL}),
-runs AS (SELECT * FROM task_runs WHERE flow = 'articles_daily' AND subject IS NOT NULL),
-done AS (SELECT DISTINCT subject, logical_date FROM runs WHERE task = 'load_articles' AND state = 'success'),
+runs AS (
+  SELECT *, CAST(try_strptime(logical_date, '%Y-%m-%d') AS DATE) AS ds
+  FROM task_runs WHERE flow = 'articles_daily' AND subject IS NOT NULL
+),
+done AS (SELECT DISTINCT subject, ds FROM runs WHERE task = 'load_articles' AND state = 'success'),
 last AS (
-  SELECT subject, logical_date, task, state FROM (
-    SELECT *, row_number() OVER (PARTITION BY subject, logical_date ORDER BY started_at DESC, run_id DESC) AS rn
+  SELECT subject, ds, task, state FROM (
+    SELECT *, row_number() OVER (PARTITION BY subject, ds ORDER BY started_at DESC, run_id DESC) AS rn
     FROM runs) WHERE rn = 1
 )
 SELECT g.subject, g.ds, l.task AS last_task, l.state AS last_state
-FROM grid g LEFT JOIN last l ON l.subject = g.subject AND l.logical_date = strftime(g.ds, '%Y-%m-%d')
-WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.subject = g.subject AND d.logical_date = strftime(g.ds, '%Y-%m-%d'))"""
+FROM grid g LEFT JOIN last l ON l.subject = g.subject AND l.ds = g.ds
+WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.subject = g.subject AND d.ds = g.ds)"""
 
 MISSING_HOURS_SQL = """WITH h AS (
   SELECT DISTINCT CAST(floor(epoch(started_at) / 3600) AS BIGINT) AS hour FROM task_runs WHERE flow = 'weekday_hourly'
