@@ -74,11 +74,6 @@ SOURCE_NAMES = {
 }
 """Field names as the source writes them, at any depth, and the declared names they stand for."""
 
-CORRUPT = "_corrupt_record"
-"""Column the JSON parser fills with the raw text of a record it cannot type."""
-
-WORK_WITH_CORRUPT = T.StructType(WORK.fields + [T.StructField(CORRUPT, T.StringType())])
-
 AUTHOR_KEY = ("given_name", "family_name", "orc_id")
 AUTHOR_COLUMNS = ("given_name", "family_name", "organization", "orc_id")
 

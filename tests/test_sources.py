@@ -42,6 +42,31 @@ def test_validate_statuses(files):
     }
 
 
+@pytest.mark.parametrize(
+    "body, status",
+    [
+        # Made-up records: undeclared fields may hold anything, declared ones are checked where they belong.
+        ('[{"DOI":"x","project":[{"title":"t"}]}]', "ok"),
+        ('[{"doi":"x","metrics":{"value":3,"author":7}}]', "ok"),
+        ('[{"doi":"a","published":{"date-parts":[[2021]],"type":7}}]', "ok"),
+        ('[{"doi":"a","reference":[{"DOI":"b","ISSN":"1234-5678"},null]}]', "ok"),
+        ('[{"doi":"a","author":[{"given":"G","affiliation":[{"name":"N","id":[1]}]}],"title":null}]', "ok"),
+        ('[{"doi":"a","reference":[{"DOI":5}]}]', "bad_type"),
+        ('[{"doi":"a","reference":{"DOI":"b"}}]', "bad_type"),
+        ('[{"doi":"a","author":[{"affiliation":[{"name":["N"]}]}]}]', "bad_type"),
+        ('[{"doi":"a","created":"2021-11-17T00:00:00Z"}]', "bad_type"),
+        ('[{"doi":"a","created":{"date-parts":[["2021"]]}}]', "bad_type"),
+        ('[{"doi":"a","container-title":"J"}]', "bad_type"),
+        ('[{"doi":"a","doi":"b"}]', "invalid_json"),
+    ],
+)
+def test_types_are_checked_where_fields_are_declared(spark, body, status):
+    files = spark.createDataFrame([("p", body)], "path string, body string")
+    row = parse_bodies(files).first()
+    assert row["status"] == status
+    assert (row["records"] is not None) == (status == "ok")
+
+
 def test_json_scan_round_trip_through_files(spark, files):
     root = run_dir(spark, "landed")
     files.select("subject", "ds", "path", "body").write.partitionBy("subject", "ds", "path").text(root)
