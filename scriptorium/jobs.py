@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.dates import iso_date, staging_table_name
 from scriptorium.functions.text import first_field, join_text, slug
-from scriptorium.operators import audits, batches, checks, reports, runs
+from scriptorium.operators import audits, batches, checks, citations, people, reports, runs, titles
 from scriptorium.operators.articles import dimension_keys, new_articles, project_articles, split_issn
 from scriptorium.operators.authors import (
     dedupe_authors,
@@ -25,6 +25,7 @@ from scriptorium.operators.authors import (
 from scriptorium.operators.joins import maybe_broadcast
 from scriptorium.operators.keys import assign_keys, max_key, ordering
 from scriptorium.operators.works import filter_created, filter_type, search_subject, select_fields
+from scriptorium.plans import clean
 from scriptorium.plans.extract import extract_works as extract
 from scriptorium.schemas import AUTHOR_COLUMNS, FIRST_DAY, LAST_DAY, SUBJECTS
 from scriptorium.session import run_dir
@@ -250,6 +251,37 @@ def publication_report(spark: SparkSession, folder: str, start: str = FIRST_DAY,
     return reports.publication_report(extract(_works(spark, folder), SUBJECTS, start, end))
 
 
+def clean_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge spelling variants and repeated articles into a cleaned copy of the warehouse; return its articles."""
+    tables = [read_table(spark, folder, name) for name in ("articles", "publisher", "journal", "author")]
+    return clean.clean_warehouse(*tables, run_dir(spark, "clean"))
+
+
+def citation_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each work is cited, and its rank in the network of citations."""
+    return citations.citation_rank(_works(spark, folder))
+
+
+def author_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Which author entries of all works are the same person."""
+    return people.author_identities(_works(spark, folder))
+
+
+def affiliation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each author with an ORCID worked, and when."""
+    return people.affiliation_history(read_table(spark, folder, "author_staging"))
+
+
+def similar_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Works under different DOIs with nearly equal titles and a common author."""
+    return titles.similar_titles(_works(spark, folder))
+
+
+def ranked_subject_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Works that mention a subject in title or journal, the most relevant first."""
+    return titles.ranked_subject_search(_works(spark, folder))
+
+
 # Run log -------------------------------------------------------------------
 
 

@@ -7,8 +7,8 @@ keys are open, estimates and stream state are checked by properties instead.
 from __future__ import annotations
 
 from scriptorium import jobs
-from scriptorium.operators import articles, audits, authors, checks, keys, reports, runs, works
-from scriptorium.plans import extract
+from scriptorium.operators import articles, audits, authors, checks, keys, people, reports, runs, works
+from scriptorium.plans import clean, extract
 
 
 def oracle_queries() -> dict[str, str]:
@@ -57,4 +57,6 @@ def oracle_queries() -> dict[str, str]:
         "orcid_variants": audits.ORCID_VARIANTS_SQL,
         "article_author_links": reports.ARTICLE_AUTHORS_SQL,
         "publication_report": reports.PUBLICATION_COUNTS_SQL,
+        "clean_warehouse": clean.CLEANED_ARTICLES_SQL,
+        "affiliation_history": people.AFFILIATION_STAYS_SQL,
     }
