@@ -4,6 +4,8 @@ Short phrases that recur in the corpus are picked so that every recurring
 passage holds one of them. They are compiled into sharded Aho-Corasick automata,
 through which all documents are streamed. Around each phrase found, whole
 windows of words are compared, and a window that started earlier is removed.
+Texts that are read together are compared at once; only the first place of each
+of their windows is left to compare with the rest of the corpus.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scriptorium.llm import words
@@ -134,20 +136,38 @@ class Automaton:
         return np.flatnonzero((_least(found) == least) & _whole(len(least), first))
 
 
+def _first_places(window: np.ndarray, id_: np.ndarray, row: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which places come after another place of the same window, and what to compare the others by.
+
+    The ones that come later need no more comparing, so each gets a number of its own.
+    """
+    order = np.lexsort((start, row, id_, window))
+    w, place = window[order], [c[order] for c in (id_, row, start)]
+    begins = np.flatnonzero(np.append(True, w[1:] != w[:-1])[: len(w)])
+    first = np.repeat(begins, np.diff(np.append(begins, len(w))))
+    late = np.zeros(len(w), dtype=bool)
+    late[order] = np.any([c != c[first] for c in place], axis=0)
+    own = words.mix(words.mix(id_.astype(np.uint64) + words.mix(row.astype(np.uint64))) + start.astype(np.uint64))
+    return late, np.where(late, own.view(np.int64), window)
+
+
 def _windows(docs: DataFrame, shard) -> DataFrame:
     name = uuid.uuid4().hex
 
     def locate(batches):
         automaton = Automaton.of(name, shard)
         for batch in batches:
-            for a, b, hashes, sizes, first in _scan(batch["text"]):
+            ids, rows = (batch[c].to_numpy() for c in ("id", "row"))
+            for a, _, hashes, sizes, first in _scan(batch["text"]):
                 start = automaton.windows(hashes, sizes, first)
+                if not len(start):
+                    continue
                 text = np.searchsorted(first, start, side="right") - 1
-                found = words.hash_runs(hashes, WINDOW)[start].view(np.int64) if len(start) else np.zeros(0, np.int64)
-                rows = batch.slice(a, b - a).select(["id", "row"]).take(pa.array(text))
-                yield pa.RecordBatch.from_arrays([pa.array(found), *rows.columns, pa.array((start - first[text]).astype(np.int64))], names=["window", "id", "row", "start"])
+                place = ids[a + text], rows[a + text], start - first[text]
+                late, window = _first_places(words.hash_runs(hashes, WINDOW)[start].view(np.int64), *place)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (window, late, *place)], names=["window", "late", "id", "row", "start"])
 
-    return docs.mapInArrow(locate, "window long, id long, row long, start long")
+    return docs.mapInArrow(locate, "window long, late boolean, id long, row long, start long")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -160,12 +180,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         packed = recurring.where(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == k).toArrow()["phrase"]
         part = _windows(docs, context.broadcast(np.array(packed, dtype=np.int64)))
         found = part if found is None else found.union(part)
-    if shards > 1:
-        found = found.distinct()  # a window can hold phrases of several shards
-    # Finding the windows again costs less than storing them: they hold a good part of all words.
     place = F.struct("id", "row", "start")
-    first = found.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("window", "first")
-    return found.join(first, "window").where(place != F.col("first")).groupBy("id", "row").agg(F.collect_list("start").alias("starts"))
+    first = F.min(place).over(Window.partitionBy("window"))
+    return found.withColumn("first", first).where(F.col("late") | (place != F.col("first"))).groupBy("id", "row").agg(F.collect_list("start").alias("starts"))
 
 
 def remove_passages(docs: DataFrame) -> DataFrame:
@@ -206,6 +223,5 @@ def remove_passages(docs: DataFrame) -> DataFrame:
 def passage_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Remove repeated passages from all documents; return word counts and a digest of the kept words."""
     cut = remove_passages(spread(read_table(spark, tables, "documents")).select("doc_id", "text"))
-    spaces = r"[\x20\x09-\x0D]+"
-    kept = F.regexp_replace(F.regexp_replace(F.coalesce("kept_text", F.lit("")), spaces, " "), "^ | $", "")
+    kept = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
     return cut.select("doc_id", F.col("words").alias("n_words"), F.col("removed").alias("n_removed"), F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))

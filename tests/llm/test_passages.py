@@ -32,6 +32,14 @@ def test_all_documents(spark, sf001, monkeypatch, shard):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in passages.passage_digests(spark, sf001).collect()} == want
 
 
+def test_digests_of_odd_ends(spark, tmp_path):
+    shared = " ".join(f"v{i}" for i in range(25))
+    texts = {1: "a \u0085", 2: "b \u2028", 3: " c\t", 4: f"{shared} \u0085", 5: f"\u2028 {shared} x \u2028 ", 6: None}
+    spark.createDataFrame(list(texts.items()) * 2, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = passages.passage_digests(spark, str(tmp_path)).collect()
+    assert len(rows) == 12 and {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in rows} == brute(texts)
+
+
 def test_odd_rows(spark):
     rng = random.Random(4)
     shared = " ".join(f"w{rng.randrange(90)}" for _ in range(60))
