@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from scriptorium.llm import words
 from scriptorium.session import spread
 from scriptorium.tables import read_table
 
@@ -32,8 +33,34 @@ MAX_OPEN = 2_048
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+LETTER, MARK = np.zeros((2, 256), dtype=bool)
+LETTER[[*range(65, 91), *range(97, 123)]] = True
+MARK[list(b',.;:!?()"')] = True
+
+
+def _plain_parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes with small letters, and their parts as ``words.find_words`` gives words.
+
+    Words are cut between letters and common marks, as the vocabulary does, so that fewer
+    different ones remain. A letter before a character beyond ASCII keeps its case: the two
+    can form one character that has no small form.
+    """
+    large = (data >= 65) & (data <= 90) & (np.append(data[1:], 0) < 128)
+    data = data + 32 * large.astype(np.uint8)
+    starts, ends, _ = words.find_words(data, offsets)
+    letter, mark = LETTER[data], MARK[data]
+    cut = np.zeros((2, len(data) + 1), dtype=bool)
+    cut[:, 1:-1] = letter[:-1] & mark[1:] | mark[:-1] & letter[1:]
+    cut[0, starts] = cut[1, ends] = True
+    starts, ends = map(np.flatnonzero, cut)
+    return data, starts, ends, np.searchsorted(starts, offsets)
+
+
 class WordIds(dict):
-    """Token ids (little-endian 32-bit bytes) of a word of a vocabulary that drops white space."""
+    """Token ids by word hash, for a vocabulary that drops white space and letter case.
+
+    Each different word is encoded once.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -41,17 +68,40 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(self) < CACHED_WORDS and len(word) < 40:
-            self[word] = ids
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[bytes]:
+        """The ids of each text and ``end_id``, as little-endian 32-bit bytes."""
+        data, offsets = words.text_bytes(texts)
+        for a, b in words.slices(offsets):
+            part, starts, ends, first = _plain_parts(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            different, where, which = np.unique(words.hash_words(part, starts, ends), return_index=True, return_inverse=True)
+            ids = self._look_up(different.tolist(), part, starts[where], ends[where])
+            lengths = np.array([len(i) for i in ids], dtype=np.int64)
+            begins, n = np.append(0, np.cumsum(lengths)), lengths[which]
+            placed = np.append(0, np.cumsum(n))
+            # Position k of the result comes from the ids of its word, as far in as it is into the word.
+            flat = np.concatenate([*ids, np.zeros(0, "<u4")])[np.repeat(begins[which] - placed[:-1], n) + np.arange(placed[-1])]
+            end = np.array([end_id], dtype="<u4").tobytes()
+            for i, j in zip(placed[first[:-1]], placed[first[1:]]):
+                yield flat[i:j].tobytes() + end
+
+    def _look_up(self, hashes: list[int], part: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        ids, data, model = [self.get(h) for h in hashes], part.tobytes(), self.tokenizer.model
+        new = [i for i, known in enumerate(ids) if known is None]
+        texts = [data[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())]
+        others = []
+        for i, text in zip(new, texts):
+            if text.isascii() and text.isalpha():  # one part of small letters, which only the merges can change
+                ids[i] = np.array([token.id for token in model.tokenize(text)], dtype="<u4")
+            else:
+                others.append((i, text))
+        found = self.tokenizer.encode_batch_fast([text for _, text in others], add_special_tokens=False)
+        for (i, _), encoded in zip(others, found):
+            ids[i] = np.array(encoded.ids, dtype="<u4")
+        for i in new[: max(0, CACHED_WORDS - len(self))]:
+            if len(ids[i]) < 40:
+                self[hashes[i]] = ids[i]
         return ids
 
-    def encode(self, text: str) -> bytes:
-        if text.isascii():  # letter case makes no difference to the ids
-            text = text.lower()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
-
 
 class Packer:
     """Places documents into windows of ``size`` ids; yields (sequence number, pieces) when one is done.
@@ -149,10 +199,9 @@ def pack(docs: DataFrame, tokenizer_path: str, *, size: int = 2048, end_id: int
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary file of a few MB
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def place(batches):
-        words, packer = WordIds(tokenizer.value), Packer(size)
+        known, packer = WordIds(tokenizer.value), Packer(size)
         number = TaskContext.get().partitionId() << 40
 
         def rows(sequences):
@@ -166,8 +215,8 @@ def pack(docs: DataFrame, tokenizer_path: str, *, size: int = 2048, end_id: int
 
         for batch in batches:
             found = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                found += rows(packer.add(doc, words.encode(text.as_py() or "") + end))
+            for doc, ids in zip(batch["doc_id"].to_pylist(), known.encode(batch["text"], end_id)):
+                found += rows(packer.add(doc, ids))
             yield _batch(found)
         yield _batch(list(rows(packer.finish())))
 

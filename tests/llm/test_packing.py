@@ -38,7 +38,7 @@ def check(rows, texts, size=2048):
 
 
 def test_odd_texts(spark):
-    texts = {0: None, 1: "", 2: "  Two  words \n\t x", 3: "Wörter, l'été;  日本 " * 3000, 4: "<|endoftext|> end", 5: "x" * 5000, None: "no id"}
+    texts = {0: None, 1: "", 2: "  Two  words \n\t x", 3: "Wörter, l'été;  日本 " * 3000, 4: "<|endoftext|> end", 5: "x" * 5000, 6: 'It\'s "HERE", J\u030c. (A\u0301b!c)d;E9f\u0301 \u0130STANBUL I\u0307 We\'LL..go', None: "no id"}
     docs = spark.createDataFrame([(i, t, 7) for i, t in texts.items()], "doc_id long, text string, start int")
     check(packing.pack(docs, PATH).collect(), texts)
 
