@@ -24,8 +24,8 @@ from scriptorium.tables import read_table
 #: Words of a passage that counts as repeated, and of a phrase.
 WINDOW, PHRASE = 20, 3
 
-#: Phrases of one automaton at most (about 200 MB in each worker).
-SHARD = 300_000
+#: Phrases of one automaton at most (about 270 MB in each worker). Every automaton reads all documents.
+SHARD = 400_000
 
 
 def word_codes(hashes: np.ndarray) -> np.ndarray:
@@ -196,6 +196,8 @@ def remove_passages(docs: DataFrame) -> DataFrame:
     words. Columns of these names are replaced.
     """
     docs = words.with_row_key(docs.drop("words", "removed", "kept_text"))
+    if docs.groupBy("id").agg((F.min("row") != F.max("row")).alias("several")).where("several").isEmpty():
+        docs = docs.withColumn("row", F.lit(0).cast("long"))  # the id says it all, and zeros take no space in a shuffle
     starts = repeated_windows(docs.select("id", "row", "text"))
 
     @F.arrow_udf("struct<words: long, removed: long, kept_text: string>")
