@@ -62,8 +62,11 @@ class Voters:
 
     @classmethod
     def fit(cls, counts: np.ndarray, labels: np.ndarray) -> Voters:
-        weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
-        weighted = cls._weigh(counts, weights)
+        """Work with one copy of the counts as 32-bit numbers, filled block by block."""
+        weights = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + 1
+        weighted = np.empty(counts.shape, dtype=np.float32)
+        for a in range(0, len(counts), 256):
+            weighted[a : a + 256] = cls._weigh(counts[a : a + 256].astype(np.float32), weights)
         basis = np.random.default_rng(3).standard_normal((TERMS, DIMENSIONS + 16)).astype(np.float32)
         for _ in range(4):  # subspace iteration towards the leading singular vectors
             basis, _ = np.linalg.qr(weighted.T @ (weighted @ basis))
@@ -110,8 +113,12 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = PER
 
     sample = sample_labelled(docs, labels, "quality", usable, per_class).select("doc_id", "text", "label")
     rows = sample.mapInArrow(vectors, "label int, counts binary").toArrow()
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<u2").reshape(-1, TERMS).astype(np.float32)
-    return Voters.fit(counts, np.array(rows["label"].to_pylist(), dtype=np.float32)).to_bytes()
+    counts = np.empty((len(rows), TERMS), dtype="<u2")
+    for i, c in enumerate(rows["counts"]):
+        counts[i] = np.frombuffer(c.as_buffer(), "<u2")
+    known = np.array(rows["label"].to_pylist(), dtype=np.float32)
+    del rows
+    return Voters.fit(counts, known).to_bytes()
 
 
 def score(docs: DataFrame, model: bytes) -> DataFrame:
