@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,6 +66,7 @@ class WordIds(dict):
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and threads hold memory of their own
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
@@ -75,30 +77,30 @@ class WordIds(dict):
             part, starts, ends, first = _plain_parts(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             different, where, which = np.unique(words.hash_words(part, starts, ends), return_index=True, return_inverse=True)
             ids = self._look_up(different.tolist(), part, starts[where], ends[where])
-            lengths = np.array([len(i) for i in ids], dtype=np.int64)
+            lengths = np.array([len(i) for i in ids], dtype=np.int64) // 4
             begins, n = np.append(0, np.cumsum(lengths)), lengths[which]
             placed = np.append(0, np.cumsum(n))
             # Position k of the result comes from the ids of its word, as far in as it is into the word.
-            flat = np.concatenate([*ids, np.zeros(0, "<u4")])[np.repeat(begins[which] - placed[:-1], n) + np.arange(placed[-1])]
+            flat = np.frombuffer(b"".join(ids), "<u4")[np.repeat(begins[which] - placed[:-1], n) + np.arange(placed[-1])]
             end = np.array([end_id], dtype="<u4").tobytes()
             for i, j in zip(placed[first[:-1]], placed[first[1:]]):
                 yield flat[i:j].tobytes() + end
 
-    def _look_up(self, hashes: list[int], part: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    def _look_up(self, hashes: list[int], part: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         ids, data, model = [self.get(h) for h in hashes], part.tobytes(), self.tokenizer.model
         new = [i for i, known in enumerate(ids) if known is None]
         texts = [data[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())]
         others = []
         for i, text in zip(new, texts):
             if text.isascii() and text.isalpha():  # one part of small letters, which only the merges can change
-                ids[i] = np.array([token.id for token in model.tokenize(text)], dtype="<u4")
+                ids[i] = array("I", [token.id for token in model.tokenize(text)]).tobytes()
             else:
                 others.append((i, text))
         found = self.tokenizer.encode_batch_fast([text for _, text in others], add_special_tokens=False)
         for (i, _), encoded in zip(others, found):
-            ids[i] = np.array(encoded.ids, dtype="<u4")
+            ids[i] = array("I", encoded.ids).tobytes()
         for i in new[: max(0, CACHED_WORDS - len(self))]:
-            if len(ids[i]) < 40:
+            if len(ids[i]) < 160:
                 self[hashes[i]] = ids[i]
         return ids
 

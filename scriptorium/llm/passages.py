@@ -202,6 +202,7 @@ def remove_passages(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("struct<words: long, removed: long, kept_text: string>")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+        Automaton._made = (None, None)  # all documents have been read; later steps need the memory
         out = []
         for text, begin in zip(texts, starts):
             data, offsets = words.text_bytes(pa.array([text.as_py()], pa.string()))
