@@ -22,6 +22,7 @@ from scriptorium.operators.authors import (
     missing_names,
     require_values,
 )
+from scriptorium.operators.drift import schema_drift
 from scriptorium.operators.joins import maybe_broadcast
 from scriptorium.operators.keys import assign_keys, max_key, ordering
 from scriptorium.operators.works import filter_created, filter_type, search_subject, select_fields
@@ -360,6 +361,11 @@ def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
     return batches.approx_distinct_authors(_landed(spark, folder))
 
 
+def landed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and types that landed records carry, and since when."""
+    return schema_drift(_landed(spark, folder))
+
+
 def stage_authors(spark: SparkSession, folder: str, subject: str | None = None, ds: str | None = None) -> DataFrame:
     """Stage the authors of one landed batch (by default the first) and replace its staging table."""
     files = _landed(spark, folder)

@@ -45,8 +45,12 @@ def record(warehouse: Warehouse, folder: str, batches: str, added: DataFrame) ->
 
 
 def finish(warehouse: Warehouse) -> None:
-    """Append what complete journals without a ``done`` mark hold and the tables lack, then mark them."""
+    """Append what complete journals without a ``done`` mark hold and the tables lack, then mark them.
+
+    Interrupted replacements of whole tables come first: no load began after them.
+    """
     spark = warehouse.spark
+    warehouse.finish_replacements()
     for entry in list_folder(spark, f"{warehouse.root}/journals"):
         if path_exists(spark, f"{entry}/done/_SUCCESS") or not path_exists(spark, f"{entry}/begun/_SUCCESS"):
             continue

@@ -9,12 +9,14 @@ column name; staging tables of a run are replaced, never appended to.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scriptorium.schemas import AUTHOR_COLUMNS, WAREHOUSE
+from scriptorium.session import list_folder, path_exists, remove_folder
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -66,6 +68,28 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Append ``rows`` by column name; table columns the rows lack are written as NULL."""
+        self._insert(table, rows, overwrite=False)
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows``, which may be computed from the table itself, its whole content.
+
+        They are complete in a folder of their own before the table is touched. If the job
+        stops after that, :meth:`finish_replacements` puts them in place.
+        """
+        entry = f"{self.root}/replacements/{table}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{entry}/rows")
+        self._insert(table, self.spark.read.parquet(f"{entry}/rows"), overwrite=True)
+        remove_folder(self.spark, entry)
+
+    def finish_replacements(self) -> None:
+        """Put complete replacements of interrupted jobs in place and mark them as done; every load does this first."""
+        for table in WAREHOUSE:
+            for entry in list_folder(self.spark, f"{self.root}/replacements/{table}"):
+                if path_exists(self.spark, f"{entry}/rows/_SUCCESS") and not path_exists(self.spark, f"{entry}/done/_SUCCESS"):
+                    self._insert(table, self.spark.read.parquet(f"{entry}/rows"), overwrite=True)
+                    self.spark.range(1).write.mode("overwrite").parquet(f"{entry}/done")
+
+    def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
         schema = WAREHOUSE[table]
         have = set(rows.columns)
         aligned = rows.select(
@@ -74,7 +98,7 @@ class Warehouse:
                 for f in schema.fields
             ]
         )
-        aligned.write.insertInto(self.name(table), overwrite=False)
+        aligned.write.insertInto(self.name(table), overwrite=overwrite)
 
     def seed(self, table: str, rows: DataFrame) -> None:
         """Append existing rows into a newly created table (rows keep their keys)."""
