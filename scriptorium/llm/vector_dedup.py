@@ -34,7 +34,9 @@ def link_vectors(table: DataFrame, least: float = 0.95) -> DataFrame:
 
     Two vectors are linked if their cosine is ``least`` or more. Vectors that are
     NULL, zero or hold NULL or non-finite components link with nothing. Equal
-    vectors are compared once and counted with all their copies. Other columns are ignored.
+    vectors are compared once and counted with all their copies. Rows that share a vec_id share one
+    result: repeats count as links, and of several components they belong to the smallest.
+    Other columns are ignored.
     """
     spark = table.sparkSession
     usable = materialize(usable_vectors(table))
@@ -74,7 +76,7 @@ def link_vectors(table: DataFrame, least: float = 0.95) -> DataFrame:
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("linked").alias("b")))
     per_vector = different.join(links, "id", "left").join(groups, "id", "left").select("vector", "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    linked = usable.join(per_vector, "vector").select("vec_id", "n_links", "component_id")
+    linked = usable.join(per_vector, "vector").groupBy("vec_id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     return table.select("vec_id").join(linked, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"), F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept")
     )

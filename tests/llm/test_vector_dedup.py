@@ -20,11 +20,7 @@ def compare(rows, ids, vectors):
     links, label = brute(ids, vectors)
     got = {r.vec_id: r for r in rows}
     assert len(rows) == len(got) >= len(ids)
-    found = sum(got[i].n_links for i in ids)
-    print("links", links.sum(), "found", found)
-    assert all(got[i].n_links <= n for i, n in zip(ids, links))
-    assert found >= 0.99 * links.sum()
-    assert np.mean([got[i].component_id == c for i, c in zip(ids, label)]) > 0.99
+    assert [(got[i].n_links, got[i].component_id) for i in ids] == list(zip(links, label))
     assert all(r.kept == (r.vec_id == r.component_id) for r in rows)
 
 
@@ -62,6 +58,12 @@ def test_every_link_of_a_large_dense_group(spark, monkeypatch):
     assert {(r.vec_id, r.n_links, r.component_id) for r in vector_dedup.link_vectors(table).collect()} == set(zip(ids.tolist(), links.tolist(), label.tolist()))
 
 
+def test_repeated_rows(spark):
+    rows = [(5, [1.0, 0.0]), (5, [1.0, 0.0]), (5, [0.0, 1.0]), (3, [0.0, 2.0]), (7, [1.0, 0.01]), (9, [-1.0, 0.0]), (9, None)]
+    got = vector_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, got)) == [(3, 1, 3, True), (5, 3, 3, False), (5, 3, 3, False), (5, 3, 3, False), (7, 2, 3, False), (9, 0, 9, True), (9, 0, 9, True)]
+
+
 def test_empty_table(spark):
     assert vector_dedup.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
