@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -11,7 +12,7 @@ import pytest
 from scriptorium.operators.citations import citation_rank
 from scriptorium.operators.graph import linked_groups
 from scriptorium.operators.people import author_identities
-from scriptorium.operators.titles import ranked_subject_search, similar_titles
+from scriptorium.operators.titles import near_versions, ranked_subject_search, similar_titles
 from scriptorium.schemas import WORK
 from scriptorium.tables import read_table
 
@@ -179,3 +180,14 @@ def test_linked_groups(spark):
             parent[high] = low
     got = [tuple(r) for r in linked_groups(spark.createDataFrame([tuple(map(int, x)) for x in links], "a long, b long")).collect()]
     assert dict(got) == {k: find(k) for k in parent} and len(got) == len(parent)
+
+
+def test_titles_of_few_words_are_rarely_compared(spark):
+    """Nearly equal sets are all found, of any size, and few others, though every title uses the same 40 words."""
+    rng = random.Random(3)
+    sets = [set(rng.sample(range(40), rng.choice([1, 2, 3, 4, 5, 8, 10, 15, 24, 25, 30]))) for _ in range(500)]
+    sets += [s ^ set(rng.sample(range(40), 1 + len(s) // 12)) or {1} for s in sets]
+    rows = [(i, sorted(f"w{w}" for w in s), ["lee", f"f{i}"]) for i, s in enumerate(sets)]
+    near = {tuple(r) for r in near_versions(spark.createDataFrame(rows, "version long, words array<string>, families array<string>")).collect()}
+    wanted = {(i, j) for i, j in itertools.combinations(range(len(sets)), 2) if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])}
+    assert wanted <= near and len(near) < len(sets) ** 2 / 2 / 100
