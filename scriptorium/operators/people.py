@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.operators.authors import staged_authors
-from scriptorium.operators.citations import citations
 from scriptorium.operators.graph import linked_groups
 from scriptorium.operators.keys import assign_keys
 from scriptorium.schemas import AUTHOR_KEY
@@ -33,7 +32,7 @@ def author_identities(works: DataFrame) -> DataFrame:
     same_orcid = _to_first(entries, ["orcid"], F.col("entry"))
     same_place = _to_first(named, ["given", "family", "org"], F.when(F.col("orcid").isNull(), F.col("entry")))
     side = lambda doi, entry, orcid: named.select(F.col("doi").alias(doi), "given", "family", F.col("entry").alias(entry), F.col("orcid").alias(orcid))
-    citing = citations(works).join(side("cited", "b", "b_orcid"), "cited").join(side("doi", "a", "a_orcid"), ["doi", "given", "family"])
+    citing = _citing_namesakes(works, named).join(side("cited", "b", "b_orcid"), "cited").join(side("doi", "a", "a_orcid"), ["doi", "given", "family"])
     citing = citing.where("a_orcid IS NULL OR b_orcid IS NULL").select("a", "b")
     groups = linked_groups(same_orcid.union(same_place).union(citing)).select(F.col("id").alias("entry"), F.col("group").alias("person_id"))
     found = entries.join(groups, "entry", "left").withColumn("person_id", F.coalesce("person_id", "entry"))
@@ -42,6 +41,21 @@ def author_identities(works: DataFrame) -> DataFrame:
     return found.join(people, "person_id").join(orcids, "person_id").select("doi", *AUTHOR_KEY, "person_id", "n_works", "n_orcids")
 
 
+def _citing_namesakes(works: DataFrame, named: DataFrame) -> DataFrame:
+    """Distinct (doi, cited): citations between works that seem to share an author's name.
+
+    Each citation carries a 15-bit hash of each name instead of all author entries. None
+    with a common name is missing; a few without one remain.
+    """
+    short = F.pmod(F.xxhash64("given", "family"), F.lit(32768)).cast("smallint")
+    held = named.groupBy("doi").agg(F.min("entry").alias("work"), F.collect_set(short).alias("names"))
+    lists = works.where("doi IS NOT NULL").select(F.lower("doi").alias("doi"), F.array_distinct(F.transform("reference", lambda r: F.lower(r["doi"]))).alias("cited"))
+    cited = lists.join(held, "doi").select("work", "names", F.explode("cited").alias("cited")).where("cited IS NOT NULL")
+    other = held.select(F.col("doi").alias("cited"), F.col("names").alias("other"))
+    likely = cited.join(other, "cited").where(F.arrays_overlap("names", "other")).select("work", "cited").distinct()
+    return likely.join(held.select("work", "doi"), "work").select("doi", "cited")
+
+
 def _to_first(entries: DataFrame, keys: list[str], hub: Column) -> DataFrame:
     """Links (a, b) from the entries with equal ``keys`` to the smallest ``hub`` among them, if there is one."""
     hubs = entries.na.drop(subset=keys).groupBy(*keys).agg(F.min(hub).alias("b")).where("b IS NOT NULL")

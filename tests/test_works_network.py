@@ -11,7 +11,7 @@ import pytest
 
 from scriptorium.operators.citations import citation_rank
 from scriptorium.operators.graph import linked_groups
-from scriptorium.operators.people import author_identities
+from scriptorium.operators.people import _citing_namesakes, author_identities
 from scriptorium.operators.titles import near_versions, ranked_subject_search, similar_titles
 from scriptorium.schemas import WORK
 from scriptorium.tables import read_table
@@ -191,3 +191,9 @@ def test_titles_of_few_words_are_rarely_compared(spark):
     near = {tuple(r) for r in near_versions(spark.createDataFrame(rows, "version long, words array<string>, families array<string>")).collect()}
     wanted = {(i, j) for i, j in itertools.combinations(range(len(sets)), 2) if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])}
     assert wanted <= near and len(near) < len(sets) ** 2 / 2 / 100
+
+
+def test_citations_without_a_common_name_are_left_out(spark):
+    works = spark.createDataFrame([work("A", cites=["b", "C", None]), work("b", cites=["c"]), work("c")], WORK)
+    named = spark.createDataFrame([("a", 1, "ann", "lee"), ("b", 2, "bo", "ray"), ("c", 3, "cy", "fox"), ("c", 4, "ann", "lee")], "doi string, entry long, given string, family string")
+    assert [tuple(r) for r in _citing_namesakes(works, named).collect()] == [("a", "c")]
