@@ -38,9 +38,10 @@ def citation_rank(works: DataFrame, error: float = ERROR) -> DataFrame:
     links = materialize(links)
     if nodes.isEmpty():
         return spark.createDataFrame([], "doi string, n_cited_by bigint, rank double")
-    # What a work passes on with each citation.
+    # What a work passes on with each citation. The links stay where they are; only visits move in each step.
     passed = links.join(links.groupBy("a").agg((F.lit(DAMPING) / F.count("*")).alias("weight")), "a")
-    passed = materialize(passed.repartition("a"))
+    passed = passed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "a").sortWithinPartitions("a").persist()
+    passed.count()  # only then do the steps know where the links are
     state = nodes.select("id", F.lit(1.0).alias("total"), F.lit(1.0).alias("last"))
     while True:
         came = passed.join(state.select(F.col("id").alias("a"), "last"), "a").where("last > 0")
@@ -54,6 +55,7 @@ def citation_rank(works: DataFrame, error: float = ERROR) -> DataFrame:
             rest = min(rest, seen.share * seen.c / (1 - seen.c))
         if rest <= error / 2:  # the sum of all totals is off by as much
             break
+    passed.unpersist()
     cited_by = links.groupBy(F.col("b").alias("id")).agg(F.count("*").alias("n_cited_by"))
     ranked = nodes.join(state, "id").join(cited_by, "id", "left").na.fill(0, ["n_cited_by"])
     return ranked.select("doi", "n_cited_by", (F.col("total") / F.lit(seen["all"])).alias("rank"))

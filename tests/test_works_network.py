@@ -9,11 +9,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from scriptorium.operators import citations
 from scriptorium.operators.citations import citation_rank
 from scriptorium.operators.graph import linked_groups
 from scriptorium.operators.people import _citing_namesakes, author_identities
 from scriptorium.operators.titles import near_versions, ranked_subject_search, similar_titles
 from scriptorium.schemas import WORK
+from scriptorium.session import materialize
 from scriptorium.tables import read_table
 
 
@@ -197,3 +199,16 @@ def test_citations_without_a_common_name_are_left_out(spark):
     works = spark.createDataFrame([work("A", cites=["b", "C", None]), work("b", cites=["c"]), work("c")], WORK)
     named = spark.createDataFrame([("a", 1, "ann", "lee"), ("b", 2, "bo", "ray"), ("c", 3, "cy", "fox"), ("c", 4, "ann", "lee")], "doi string, entry long, given string, family string")
     assert [tuple(r) for r in _citing_namesakes(works, named).collect()] == [("a", "c")]
+
+
+def test_links_are_not_shuffled_in_every_step_of_a_ranking(spark, monkeypatch):
+    plans = []
+    keep = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or materialize(df)
+    monkeypatch.setattr(citations, "materialize", keep)
+    citation_rank(spark.createDataFrame(MADE_UP, WORK))
+    steps = [p for p in plans if "growth" in p]
+    assert steps
+    for plan in steps:  # the links are read where they were put, and go to the join without an exchange
+        above = plan[: plan.index("InMemoryTableScan")].splitlines()
+        node = next(x for x in reversed(above[:-1]) if not re.search("Filter|Project|ColumnarToRow|Sort ", x))
+        assert "Join" in node or "BroadcastExchange" in node, plan
