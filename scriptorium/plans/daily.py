@@ -63,8 +63,7 @@ def stage_batches(
     path = f"{warehouse.root}/staging/authors_by_batch"
     staged = staged_authors(batches, by=("subject", "ds")).hint("rebalance", "subject", "ds")
     write_batches(staged, path, listed, "parquet")
-    for subject, day in listed:
-        warehouse.register_staging(staging_name(f"{day}T00:00:00", subject), f"{path}/subject={subject}/ds={day}")
+    warehouse.register_stagings({staging_name(f"{day}T00:00:00", subject): f"{path}/subject={subject}/ds={day}" for subject, day in listed})
     wanted = spark.createDataFrame(list(listed), "subject string, ds string").select(
         "subject", F.col("ds").cast("date").alias("ds")
     )

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,6 +130,11 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {self.name(name)} ({_ddl(schema)}) USING parquet LOCATION '{location}'")
         return name
 
+    def register_stagings(self, locations: Mapping[str, str]) -> None:
+        """:meth:`register_staging` for many tables (name: location), several at a time."""
+        with ThreadPoolExecutor(8) as several:
+            list(several.map(self.register_staging, locations, locations.values()))
+
     def read_staging(self, name: str) -> DataFrame:
         """The four author columns of a staging table; no rows when the table does not exist."""
         if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
