@@ -1,17 +1,16 @@
 """Remove repeated passages of words, all but their first occurrence.
 
 Short phrases that recur in the corpus are picked so that every recurring
-passage holds one of them. They are compiled into sharded Aho-Corasick automata,
-through which all documents are streamed. Around each phrase found, whole
-windows of words are compared, and a window that started earlier is removed.
+passage holds one of them. They are compiled into Aho-Corasick automata, one for
+the texts that are read together, which holds the phrases that these can contain. So
+each text is read by one automaton, however large the corpus is. Around each phrase
+found, whole windows of words are compared, and a window that started earlier is removed.
 Texts that are read together are compared at once; only the first place of each
 of their windows is left to compare with the rest of the corpus.
 """
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,9 +23,12 @@ from scriptorium.tables import read_table
 #: Words of a passage that counts as repeated, and of a phrase.
 WINDOW, PHRASE = 20, 3
 
-#: Phrases of one automaton at most (about 270 MB in each worker). Every automaton reads all documents.
+#: Phrases of one automaton at most (about 270 MB in each worker). Only texts of many MB need several.
 SHARD = 400_000
 
+#: Bits of a block of the filter of recurring phrases, and of the whole filter at most (64 MB in each worker).
+BLOCK_BITS, FILTER_BITS = 1 << 19, 1 << 29
+
 
 def word_codes(hashes: np.ndarray) -> np.ndarray:
     """A 15-bit code for each word. Words can share one, so whole windows are compared in the end."""
@@ -102,11 +104,46 @@ def recurring_phrases(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(pick, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n")).where("n > 1").select("phrase")
 
 
+def phrase_filter(recurring: DataFrame) -> np.ndarray:
+    """Bits of which one is set for each of the phrases.
+
+    A few other phrases share their bits, more of them once the filter has its full size.
+    They only cause more windows to be compared.
+    """
+    size = BLOCK_BITS
+    wanted = 16 * recurring.count()
+    while size < min(wanted, FILTER_BITS):
+        size *= 2
+
+    def fill(phrases: pa.Table) -> pa.Table:
+        place = _filter_places(phrases["phrase"].to_numpy(), size)
+        bits = np.zeros(BLOCK_BITS, dtype=bool)
+        bits[place % BLOCK_BITS] = True
+        return pa.table({"block": pa.array(place[:1] // BLOCK_BITS), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    @F.arrow_udf("long")
+    def block(phrase: pa.Array) -> pa.Array:
+        return pa.array(_filter_places(phrase.to_numpy(), size) // BLOCK_BITS)
+
+    blocks = recurring.groupBy(block("phrase").alias("of")).applyInArrow(fill, "block long, bits binary").toArrow()
+    out = np.zeros((size // BLOCK_BITS, BLOCK_BITS // 8), dtype=np.uint8)
+    for at, bits in zip(blocks["block"].to_pylist(), blocks["bits"]):
+        out[at] = np.frombuffer(bits.as_buffer(), np.uint8)
+    return out.ravel()
+
+
+def _filter_places(packed: np.ndarray, size: int) -> np.ndarray:
+    return (words.mix(packed.astype(np.uint64) + np.uint64(1)) % np.uint64(size)).astype(np.int64)
+
+
+def _in_filter(packed: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    place = _filter_places(packed, 8 * len(bits))
+    return bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1
+
+
 class Automaton:
     """Finds phrases in a string of words."""
 
-    _made: tuple = (None, None)
-
     def __init__(self, packed: np.ndarray):
         import ahocorasick
 
@@ -116,73 +153,81 @@ class Automaton:
             self.trie.add_word(joined[i : i + 3 * PHRASE], 1)
         self.trie.make_automaton()
 
-    @classmethod
-    def of(cls, name: str, shared) -> Automaton:
-        """The worker's automaton for the shard ``name``; only the last one is kept."""
-        if cls._made[0] != name:
-            cls._made = (None, None)
-            cls._made = (name, cls(shared.value))
-        return cls._made[1]
-
-    def windows(self, hashes: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """First word of every window within one text whose picked phrase is found."""
-        _, order = _order(hashes, sizes)
-        if not len(self.trie) or not len(order):
-            return np.zeros(0, np.int64)
-        last = np.fromiter((end for end, _ in self.trie.iter(spell(word_codes(hashes)))), np.int64) // 3
-        found = np.full(len(order), 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)
-        found[last - PHRASE + 1] = order[last - PHRASE + 1]
-        least = _least(order)
-        return np.flatnonzero((_least(found) == least) & _whole(len(least), first))
-
-
-def _first_places(window: np.ndarray, id_: np.ndarray, row: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which places come after another place of the same window, and what to compare the others by.
-
-    The ones that come later need no more comparing, so each gets a number of its own.
+    def find(self, spelled: str) -> np.ndarray:
+        """First word of every phrase found."""
+        return np.fromiter((end for end, _ in self.trie.iter(spelled)), np.int64) // 3 - PHRASE + 1
+
+
+def recurring_windows(hashes: np.ndarray, sizes: np.ndarray, first: np.ndarray, bits: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word of every window within one text whose picked phrase recurs, and that phrase's place in the order.
+
+    An automaton holds ``most`` phrases at most.
     """
+    _, order = _order(hashes, sizes)
+    picked = np.unique(phrases(hashes, sizes, first))
+    picked = picked[_in_filter(picked, bits)]
+    if not len(picked):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    found = np.full(len(order), 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)
+    spelled = spell(word_codes(hashes))
+    for at in range(0, len(picked), most):
+        places = Automaton(picked[at : at + most]).find(spelled)
+        found[places] = order[places]
+    least = _least(order)
+    start = np.flatnonzero((_least(found) == least) & _whole(len(least), first))
+    return start, least[start]
+
+
+def _late_places(window: np.ndarray, id_: np.ndarray, row: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which places come after another place of the same window."""
     order = np.lexsort((start, row, id_, window))
     w, place = window[order], [c[order] for c in (id_, row, start)]
     begins = np.flatnonzero(np.append(True, w[1:] != w[:-1])[: len(w)])
     first = np.repeat(begins, np.diff(np.append(begins, len(w))))
     late = np.zeros(len(w), dtype=bool)
     late[order] = np.any([c != c[first] for c in place], axis=0)
-    own = words.mix(words.mix(id_.astype(np.uint64) + words.mix(row.astype(np.uint64))) + start.astype(np.uint64))
-    return late, np.where(late, own.view(np.int64), window)
+    return late
 
 
-def _windows(docs: DataFrame, shard) -> DataFrame:
-    name = uuid.uuid4().hex
+def _windows(docs: DataFrame, bits) -> DataFrame:
+    """Windows to compare, as runs of consecutive ones with the same picked phrase: (phrase, id, row, start, windows).
+
+    Windows that come after an equal one read together with them need no more comparing.
+    They are NULL, and their runs have numbers of their own instead of the phrase.
+    """
+    most = SHARD
 
     def locate(batches):
-        automaton = Automaton.of(name, shard)
         for batch in batches:
             ids, rows = (batch[c].to_numpy() for c in ("id", "row"))
             for a, _, hashes, sizes, first in _scan(batch["text"]):
-                start = automaton.windows(hashes, sizes, first)
-                if not len(start):
+                at, phrase = recurring_windows(hashes, sizes, first, bits.value, most)
+                if not len(at):
                     continue
-                text = np.searchsorted(first, start, side="right") - 1
-                place = ids[a + text], rows[a + text], start - first[text]
-                late, window = _first_places(words.hash_runs(hashes, WINDOW)[start].view(np.int64), *place)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (window, late, *place)], names=["window", "late", "id", "row", "start"])
+                text = np.searchsorted(first, at, side="right") - 1
+                id_, row, start = ids[a + text], rows[a + text], at - first[text]
+                window = words.hash_runs(hashes, WINDOW)[at].view(np.int64)
+                late = _late_places(window, id_, row, start)
+                new = np.ones(len(at), dtype=bool)
+                new[1:] = (np.diff(at) != 1) | (np.diff(text) != 0) | (late[1:] != late[:-1]) | (~late[1:] & (phrase[1:] != phrase[:-1]))
+                run = np.flatnonzero(new)
+                own = words.mix(words.mix(id_[run].astype(np.uint64) + words.mix(row[run].astype(np.uint64))) + start[run].astype(np.uint64))
+                runs = pa.ListArray.from_arrays(pa.array(np.append(run, len(at)).astype(np.int32)), pa.array(np.where(late, 0, window), mask=late))
+                key = np.where(late[run], own, phrase[run]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([*[pa.array(c) for c in (key, id_[run], row[run], start[run])], runs], names=["phrase", "id", "row", "start", "windows"])
 
-    return docs.mapInArrow(locate, "window long, late boolean, id long, row long, start long")
+    return docs.mapInArrow(locate, "phrase long, id long, row long, start long, windows array<long>")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """(id, row, starts) of all windows of ``docs`` (id, row, text) whose words also start earlier."""
-    context = docs.sparkSession.sparkContext
-    recurring = materialize(recurring_phrases(docs))
-    shards = max(1, -(-recurring.count() // (SHARD * 9 // 10)))
-    found = None
-    for k in range(shards):
-        packed = recurring.where(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == k).toArrow()["phrase"]
-        part = _windows(docs, context.broadcast(np.array(packed, dtype=np.int64)))
-        found = part if found is None else found.union(part)
+    bits = docs.sparkSession.sparkContext.broadcast(phrase_filter(materialize(recurring_phrases(docs))))
+    # Equal windows have the same phrase, so runs are shuffled whole and taken apart afterwards.
+    runs = _windows(docs, bits).repartition("phrase").select("phrase", "id", "row", "start", F.posexplode("windows").alias("nth", "window"))
+    found = runs.select("phrase", "window", "id", "row", (F.col("start") + F.col("nth")).alias("start"))
     place = F.struct("id", "row", "start")
-    first = F.min(place).over(Window.partitionBy("window"))
-    return found.withColumn("first", first).where(F.col("late") | (place != F.col("first"))).groupBy("id", "row").agg(F.collect_list("start").alias("starts"))
+    first = F.min(place).over(Window.partitionBy("phrase", "window"))
+    return found.withColumn("first", first).where(F.col("window").isNull() | (place != F.col("first"))).groupBy("id", "row").agg(F.collect_list("start").alias("starts"))
 
 
 def remove_passages(docs: DataFrame) -> DataFrame:
@@ -202,7 +247,6 @@ def remove_passages(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("struct<words: long, removed: long, kept_text: string>")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        Automaton._made = (None, None)  # all documents have been read; later steps need the memory
         out = []
         for text, begin in zip(texts, starts):
             data, offsets = words.text_bytes(pa.array([text.as_py()], pa.string()))

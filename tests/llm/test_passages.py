@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from scriptorium.llm import passages
+from scriptorium.llm import passages, words
 
 
 def brute(texts):
@@ -32,6 +32,16 @@ def test_all_documents(spark, sf001, monkeypatch, shard):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in passages.passage_digests(spark, sf001).collect()} == want
 
 
+def test_texts_are_read_once_however_many_phrases_recur(spark, sf001, monkeypatch):
+    docs = words.with_row_key(spark.read.parquet(f"{sf001}/documents.parquet")).select("id", "row", "text")
+    want = {(r.id, r.row): sorted(r.starts) for r in passages.repeated_windows(docs).collect()}
+    monkeypatch.setattr(passages, "SHARD", 100)
+    monkeypatch.setattr(passages, "FILTER_BITS", 1)
+    found = passages.repeated_windows(docs)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert {(r.id, r.row): sorted(r.starts) for r in found.collect()} == want
+
+
 def test_digests_of_odd_ends(spark, tmp_path):
     shared = " ".join(f"v{i}" for i in range(25))
     texts = {1: "a \u0085", 2: "b \u2028", 3: " c\t", 4: f"{shared} \u0085", 5: f"\u2028 {shared} x \u2028 ", 6: None}
