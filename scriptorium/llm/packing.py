@@ -25,8 +25,8 @@ from scriptorium.tables import read_table
 #: Id that closes each document.
 END_ID = 1
 
-#: Words whose ids a worker remembers.
-CACHED_WORDS = 600_000
+#: Ids of different words that a task remembers, and words that are encoded at a time.
+CACHED_IDS, ENCODED = 3_000_000, 1_000
 
 #: Partly filled windows that a task holds; beyond that it joins their contents.
 MAX_OPEN = 2_048
@@ -57,52 +57,66 @@ def _plain_parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return data, starts, ends, np.searchsorted(starts, offsets)
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids by word hash, for a vocabulary that drops white space and letter case.
 
-    Each different word is encoded once.
+    Each different word is encoded once. What is known lies in a few arrays, as one
+    object for each word would take ten times their memory.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and threads hold memory of their own
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        #: Ascending word hashes, where the ids of each word begin and how many there are, and all ids.
+        self.known = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4")
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[bytes]:
         """The ids of each text and ``end_id``, as little-endian 32-bit bytes."""
         data, offsets = words.text_bytes(texts)
-        for a, b in words.slices(offsets):
+        end = np.array([end_id], dtype="<u4").tobytes()
+        for a, b in words.slices(offsets, words.BLOCK):
             part, starts, ends, first = _plain_parts(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             different, where, which = np.unique(words.hash_words(part, starts, ends), return_index=True, return_inverse=True)
-            ids = self._look_up(different.tolist(), part, starts[where], ends[where])
-            lengths = np.array([len(i) for i in ids], dtype=np.int64) // 4
-            begins, n = np.append(0, np.cumsum(lengths)), lengths[which]
+            hashes, begins, lengths, ids = self._learn(different, part, starts[where], ends[where])
+            at = np.searchsorted(hashes, different)[which]
+            begins, n = begins[at], lengths[at]
             placed = np.append(0, np.cumsum(n))
             # Position k of the result comes from the ids of its word, as far in as it is into the word.
-            flat = np.frombuffer(b"".join(ids), "<u4")[np.repeat(begins[which] - placed[:-1], n) + np.arange(placed[-1])]
-            end = np.array([end_id], dtype="<u4").tobytes()
+            flat = ids[np.repeat(begins - placed[:-1], n) + np.arange(placed[-1])]
             for i, j in zip(placed[first[:-1]], placed[first[1:]]):
                 yield flat[i:j].tobytes() + end
 
-    def _look_up(self, hashes: list[int], part: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        ids, data, model = [self.get(h) for h in hashes], part.tobytes(), self.tokenizer.model
-        new = [i for i, known in enumerate(ids) if known is None]
-        texts = [data[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())]
+    def _learn(self, different: np.ndarray, part: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
+        """``known`` with the given words; they are remembered while there is room."""
+        hashes, begins, lengths, ids = self.known
+        new = np.flatnonzero(~np.isin(different, hashes, assume_unique=True))
+        if not len(new):
+            return self.known
+        data, model, found = part.tobytes(), self.tokenizer.model, array("I")
+        first, n = np.zeros((2, len(new)), np.int64)
         others = []
-        for i, text in zip(new, texts):
-            if text.isascii() and text.isalpha():  # one part of small letters, which only the merges can change
-                ids[i] = array("I", [token.id for token in model.tokenize(text)]).tobytes()
+        for i, (a, b) in enumerate(zip(starts[new].tolist(), ends[new].tolist())):
+            text = data[a:b]
+            if text.isalpha():  # one part of small letters a to z, which only the merges can change
+                first[i] = len(found)
+                found.extend([token.id for token in model.tokenize(text.decode())])
+                n[i] = len(found) - first[i]
             else:
-                others.append((i, text))
-        found = self.tokenizer.encode_batch_fast([text for _, text in others], add_special_tokens=False)
-        for (i, _), encoded in zip(others, found):
-            ids[i] = array("I", encoded.ids).tobytes()
-        for i in new[: max(0, CACHED_WORDS - len(self))]:
-            if len(ids[i]) < 160:
-                self[hashes[i]] = ids[i]
-        return ids
+                others.append((i, text.decode()))
+        for at in range(0, len(others), ENCODED):
+            some = others[at : at + ENCODED]
+            for (i, _), encoded in zip(some, self.tokenizer.encode_batch_fast([text for _, text in some], add_special_tokens=False)):
+                first[i] = len(found)
+                found.extend(encoded.ids)
+                n[i] = len(found) - first[i]
+        hashes = np.append(hashes, different[new])
+        order = np.argsort(hashes, kind="stable")
+        both = hashes[order], np.append(begins, first + len(ids))[order], np.append(lengths, n)[order], np.append(ids, np.frombuffer(found, "<u4"))
+        if len(both[3]) <= CACHED_IDS:
+            self.known = both
+        return both
 
 
 class Packer:

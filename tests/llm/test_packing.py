@@ -1,9 +1,12 @@
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from scriptorium.llm import packing
@@ -52,6 +55,29 @@ def test_all_documents(spark, sf001):
     check(packing.packed_documents(spark, sf001).collect(), texts)
 
 
+def test_known_words_take_little_memory():
+    known = packing.WordIds(open(PATH, encoding="utf-8").read())
+    rng = random.Random(2)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = pa.array([" ".join("".join(rng.choices(letters, k=6)) for _ in range(1000)) for _ in range(60)])  # made-up words
+    tracemalloc.start()
+    for _ in known.encode(texts, 1):
+        pass
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 60 * 60_000
+
+
+@pytest.mark.parametrize("room", [0, 2_000])
+def test_words_beyond_the_remembered_ones(monkeypatch, room):
+    monkeypatch.setattr(packing, "CACHED_IDS", room)
+    tokenizer, known = Tokenizer.from_file(PATH), packing.WordIds(open(PATH, encoding="utf-8").read())
+    texts = [f"Word{i} and {i * 7919} others, été." for i in range(3000)]
+    for part in (texts[:400], texts, texts[::-1]):
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in known.encode(pa.array(part), 1)]
+        assert got == [tokenizer.encode(t, add_special_tokens=False).ids + [1] for t in part]
+
+
 def test_level_gives_least_sum_of_squares():
     rng, packer = random.Random(5), packing.Packer(32, max_open=40)
     for doc in range(3000):
