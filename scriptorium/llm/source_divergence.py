@@ -31,9 +31,11 @@ NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def terms(text: Column) -> Column:
-    """The terms of a text in order; only A-Z are lower-cased."""
+    """The terms of a text in order; only A-Z are lower-cased. Empty ones can stand at both ends."""
     upper = "".join(map(chr, range(65, 91)))
-    return F.filter(F.split(F.translate(text, upper, upper.lower()), NO_TERM), lambda t: t != "")
+    # As long in bytes as in characters: nothing beyond ASCII, so that the much faster lower() changes A-Z alone.
+    small = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
+    return F.split(small, NO_TERM)
 
 
 def source_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +50,7 @@ def source_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     docs.groupBy("lang", "source").agg(F.count("*").alias("docs")).write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
     # The empty term is part of every document, so that a vocabulary is never empty.
-    ended = docs.select("lang", "source", F.concat(terms(F.col("text")), F.array(F.lit(""))).alias("terms"))
+    ended = docs.select("lang", "source", F.array_append(terms(F.col("text")), F.lit("")).alias("terms"))
     found = [spark.createDataFrame([], "lang string, source string, term string, n bigint")]
     for i, r in enumerate(groups.groupBy("lang").agg(F.sum("docs").alias("docs")).orderBy("lang").collect()):  # one row for each language
         if r.docs < MIN_DOCS:

@@ -53,3 +53,9 @@ def test_large_counts_stay_exact(spark):
     n, total = 9_000_000_000_000_001, 9_000_000_000_000_007
     row = spark.range(1).select(source_divergence._share(source_divergence.F.lit(n), source_divergence.F.lit(total), source_divergence.F.lit(3))).first()
     assert row[0] == 1 + 1_000_000_000 * (n + 2) // (total + 6)
+
+
+def test_only_a_to_z_get_small_letters(spark):
+    table = spark.createDataFrame([("One TWO [x]",), ("\u00c9t\u00e9 \u00c9A",), (None,), ("",), ("K\u212a \u0130I",)], "text string")
+    rows = table.select(source_divergence.terms(source_divergence.F.col("text")).alias("terms")).collect()
+    assert [[t for t in r.terms or [] if t] for r in rows] == [["one", "two", "x"], ["\u00c9t\u00e9", "\u00c9a"], [], [], ["k\u212a", "\u0130i"]]
