@@ -58,6 +58,16 @@ def test_validate_statuses(files):
         ('[{"doi":"a","created":{"date-parts":[["2021"]]}}]', "bad_type"),
         ('[{"doi":"a","container-title":"J"}]', "bad_type"),
         ('[{"doi":"a","doi":"b"}]', "invalid_json"),
+        ('[{"doi":"a","author":null,"created":null,"issn":[null],"reference":[]}]', "ok"),
+        ('[{"doi":null,"DOI":5}]', "ok"),
+        ('[{"doi":"a","author":[null,{"given":null,"affiliation":[null]}]}]', "ok"),
+        ('[{"doi":"a","created":{"date_parts":[[],[2021,null],null]}}]', "ok"),
+        ('[{"doi":"a","author":[null,"G"]}]', "bad_type"),
+        ('[{"doi":"a","created":[]}]', "bad_type"),
+        ('[{"doi":"a","created":{"date_parts":[[2021.5]]}}]', "bad_type"),
+        ('[{"doi":"a","issn":["1",2]}]', "bad_type"),
+        ('[{"doi":"a"},null]', "invalid_json"),
+        ('[{"doi":"a"},[]]', "invalid_json"),
     ],
 )
 def test_types_are_checked_where_fields_are_declared(spark, body, status):
@@ -67,6 +77,11 @@ def test_types_are_checked_where_fields_are_declared(spark, body, status):
     assert (row["records"] is not None) == (status == "ok")
 
 
+def test_the_type_check_looks_a_text_field_up_once(files):
+    plan = parse_bodies(files).select("status")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$['publisher']") == 1
+
+
 def test_json_scan_round_trip_through_files(spark, files):
     root = run_dir(spark, "landed")
     files.select("subject", "ds", "path", "body").write.partitionBy("subject", "ds", "path").text(root)
