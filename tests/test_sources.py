@@ -82,6 +82,11 @@ def test_the_type_check_looks_a_text_field_up_once(files):
     assert plan.count("$['publisher']") == 1
 
 
+def test_only_bodies_with_outer_space_are_trimmed(files):
+    plan = parse_bodies(files).select("status")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(body") == plan.count("THEN regexp_replace(body") == 1
+
+
 def test_json_scan_round_trip_through_files(spark, files):
     root = run_dir(spark, "landed")
     files.select("subject", "ds", "path", "body").write.partitionBy("subject", "ds", "path").text(root)
@@ -187,6 +192,14 @@ def test_status_of_odd_bodies(spark):
         '[{"doi":123}]': "bad_type",
         '[{"publisher":{"a":1}}]': "bad_type",
         '[{"title":[1]}]': "bad_type",
+        ' \t[{"doi":"a"}]\x0b\r\n': "ok",
+        '\n{"doi":"a"}\n \n{"doi":"b"}\f': "ok",
+        '{"doi":"a"}\n\u2028': "invalid_json",
+        '{"doi":"a"}\n\x85\n{"doi":"b"}': "ok",
+        '[{"doi":"a"}]\u2029': "invalid_json",
+        '\xa0[{"doi":"a"}]': "invalid_json",
+        "": "ok",
+        " \n ": "ok",
         '[{"doi":"' + "x" * 3_000_000 + '"}]': "ok",
     }
     files = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "path string, body string")
