landed_schema_drift: parse each body once instead of once per use

Symptom: Listing the fields of landed files took more CPU than loading them.
Evidence: The filter on the status was pushed below the parse, which put a copy of the whole parse and type check into the filter for every use of its result.
Fix: Invalid bodies are blanked in a column and skipped while counting, so there is no filter to push. Record counts no longer depend on the type check, so this report doesn't run it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2404 -> 547 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 208 -> 44 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 13959 -> 2535 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 492 -> 93 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2347 -> 686 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 204 -> 54 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scriptorium.sources.landed import INVALID_JSON, parse_bodies
+from scriptorium.sources.landed import parse_bodies
 
 JSON_SPACE = " \t\n\x0b\f\r"
 
@@ -46,6 +46,8 @@ def body_records(body: str) -> list[dict]:
 def _count_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for body, ds in zip(batch["body"], batch["ds"]):
+            if not body.is_valid:
+                continue
             counts = Counter(pair for record in body_records(body.as_py()) for pair in field_types(record))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([p for p, _ in counts], pa.string()), pa.array([t for _, t in counts], pa.string()),
@@ -62,8 +64,9 @@ def schema_drift(files: DataFrame) -> DataFrame:
     JSON are left out; those with a wrong type count. Each file is counted where it is read,
     so only its different paths are shuffled.
     """
-    valid = parse_bodies(files).where(F.col("status") != INVALID_JSON).select("body", "ds")
-    counted = valid.mapInArrow(_count_types, "path string, json_type string, n long, ds date")
+    # A filter on the parse result would be pushed below the parse and repeat it for every use, in the scan's few tasks.
+    valid = F.when(F.col("n_records").isNotNull(), F.col("body")).alias("body")
+    counted = parse_bodies(files).select(valid, "ds").mapInArrow(_count_types, "path string, json_type string, n long, ds date")
     return counted.groupBy("path", "json_type").agg(
         F.sum("n").alias("n_records"), F.count("*").alias("n_files"), F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds")
     )
